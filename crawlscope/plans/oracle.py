@@ -1,0 +1,52 @@
+"""DuckDB SQL stating the result of the queries whose semantics plain SQL can express.
+
+Tables are registered as views under their own names. Used by the tests to compare
+each Spark job with an independent engine.
+"""
+
+from __future__ import annotations
+
+# Word tokens, written for DuckDB's regular expressions (same pattern as the Spark job).
+_TOKEN = (
+    r"[\p{L}\p{Nd}_]+"
+    r"|^[^\p{L}\p{Nd}_]+$"
+    r"|(?:^[ \t\x0B\f]*)?[^\p{L}\p{Nd}_ \t\x0B\f](?:[^\p{L}\p{Nd}_]*$|[^\p{L}\p{Nd}_]*[^\p{L}\p{Nd}_ \t\x0B\f])?"
+)
+
+_TOKENS = f"""
+  SELECT c.line_id, c.file_name, t.word
+  FROM corpus_lines AS c,
+       unnest(regexp_split_to_array(c.line, '\\r\\n|\\r|\\n')) AS l(pl),
+       unnest(regexp_extract_all(l.pl, '{_TOKEN}')) AS t(word)
+"""
+
+WORD_COUNT_SQL = f"""
+SELECT word, CAST(count(*) AS BIGINT) AS n FROM ({_TOKENS}) GROUP BY word
+"""
+
+WORD_COUNT_PER_FILE_SQL = f"""
+SELECT file_name, word, CAST(count(*) AS BIGINT) AS n FROM ({_TOKENS}) GROUP BY file_name, word
+"""
+
+TOP_WORDS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS pos, word, n
+FROM (SELECT word, CAST(count(*) AS BIGINT) AS n FROM ({_TOKENS})
+      WHERE regexp_matches(word, '[\\p{{L}}\\p{{Nd}}]') GROUP BY word)
+ORDER BY n DESC, word LIMIT 30
+"""
+
+LATE_LOG_ROWS_SQL = """
+SELECT log_id, any_value(logged_at) AS logged_at, any_value(received_at) AS received_at,
+       CAST(floor((epoch_us(any_value(received_at)) - epoch_us(any_value(logged_at))) / 1000000) AS BIGINT)
+         AS delay_seconds
+FROM search_log
+GROUP BY log_id
+HAVING any_value(received_at) > any_value(logged_at) + INTERVAL 1 HOUR
+"""
+
+ORACLE_SQL = {
+    "word_count": WORD_COUNT_SQL,
+    "word_count_per_file": WORD_COUNT_PER_FILE_SQL,
+    "top_words": TOP_WORDS_SQL,
+    "late_log_rows": LATE_LOG_ROWS_SQL,
+}
