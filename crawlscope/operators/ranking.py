@@ -7,7 +7,7 @@ Layout for iteration:
 * The weighted edges are stored once and, per run, hash-partitioned by source (and,
   for HITS, a second copy by target) and checkpointed. Checkpoints keep their
   partitioning, so no round shuffles the edges again; only the per-vertex scores move.
-* Each round's scores are written as a numbered snapshot ``scores/iteration=i``, which
+* Each round's scores are written as a numbered snapshot ``<algorithm>/iteration=i``, which
   both cuts the lineage (the plan does not grow with the round number) and lets a
   stopped run resume from its last complete round.
 * Totals that a round needs (leaf rank, node count, vector norms) are scalar
@@ -17,6 +17,7 @@ Layout for iteration:
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,14 +27,23 @@ from crawlscope.session import path_exists, scratch_path
 
 @dataclass
 class IndexedGraph:
-    """Vertices (vid, url, doc_id, is_leaf, out_degree) and weighted vid edges."""
+    """Vertices (vid, url, doc_id, is_leaf, out_degree) and weighted vid edges.
+
+    ``by_src`` is partitioned by source; the copy partitioned by target, which only
+    HITS needs, is made on first use.
+    """
 
     vertices: DataFrame
+    edges: DataFrame
     by_src: DataFrame
-    by_dst: DataFrame
     n: int
     store: str
 
+    @cached_property
+    def by_dst(self) -> DataFrame:
+        parts = int(self.edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return self.edges.repartition(parts, "dst").checkpoint()
+
 
 def _spark(df: DataFrame) -> SparkSession:
     return df.sparkSession
@@ -74,32 +84,34 @@ def index_graph(nodes: DataFrame, weights: DataFrame, store: str | None = None)
     edges = spark.read.parquet(epath)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     by_src = edges.repartition(parts, "src").checkpoint()
-    by_dst = edges.repartition(parts, "dst").checkpoint()
-    return IndexedGraph(vertices, by_src, by_dst, vertices.count(), store)
+    return IndexedGraph(vertices, edges, by_src, vertices.count(), store)
 
 
-def _scores_path(store: str, i: int) -> str:
-    return f"{store}/scores/iteration={i}"
+def _scores_path(store: str, i: int, kind: str = "pagerank") -> str:
+    return f"{store}/{kind}/iteration={i}"
 
 
-def _write_round(state: DataFrame, store: str, i: int) -> DataFrame:
+def _write_round(state: DataFrame, store: str, i: int, kind: str = "pagerank") -> DataFrame:
     spark = _spark(state)
-    path = _scores_path(store, i)
+    path = _scores_path(store, i, kind)
     state.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
-def last_complete_round(spark: SparkSession, store: str, limit: int) -> int:
+def last_complete_round(spark: SparkSession, store: str, limit: int, kind: str = "pagerank") -> int:
     """Greatest stored round number up to ``limit`` whose write completed, or -1."""
     for i in range(limit, -1, -1):
-        if path_exists(spark, f"{_scores_path(store, i)}/_SUCCESS"):
+        if path_exists(spark, f"{_scores_path(store, i, kind)}/_SUCCESS"):
             return i
     return -1
 
 
-def read_snapshots(spark: SparkSession, store: str) -> DataFrame:
-    """All stored rounds with their ``iteration`` number; filters on it prune folders."""
-    return spark.read.parquet(f"{store}/scores")
+def read_snapshots(spark: SparkSession, store: str, kind: str = "pagerank") -> DataFrame:
+    """All stored rounds of one algorithm with their ``iteration`` number.
+
+    Filters on ``iteration`` prune folders, so reading one round reads only its files.
+    """
+    return spark.read.parquet(f"{store}/{kind}")
 
 
 # ----------------------------------------------------------------------- PageRank
@@ -250,14 +262,14 @@ def hits_step(graph: IndexedGraph, state: DataFrame, scale: float = 0.1) -> Data
 def hits(graph: IndexedGraph, iterations: int = 5, scale: float = 0.1) -> DataFrame:
     """Scores after ``iterations`` scaled rounds, every round stored and resumable."""
     spark = _spark(graph.vertices)
-    done = last_complete_round(spark, graph.store, iterations)
+    done = last_complete_round(spark, graph.store, iterations, "hits")
     if done < 0:
-        state = _write_round(initial_hits(graph), graph.store, 0)
+        state = _write_round(initial_hits(graph), graph.store, 0, "hits")
         done = 0
     else:
-        state = spark.read.parquet(_scores_path(graph.store, done))
+        state = spark.read.parquet(_scores_path(graph.store, done, "hits"))
     for i in range(done + 1, iterations + 1):
-        state = _write_round(hits_step(graph, state, scale), graph.store, i)
+        state = _write_round(hits_step(graph, state, scale), graph.store, i, "hits")
     return state
 
 

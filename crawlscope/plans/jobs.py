@@ -319,7 +319,7 @@ def hits_step(spark: SparkSession, tables: str) -> DataFrame:
 def hits_snapshots(spark: SparkSession, tables: str) -> DataFrame:
     """Every HITS round's scores, numbered 0 to 5."""
     g, _ = _hits_state(spark, tables)
-    snaps = R.read_snapshots(spark, g.store)
+    snaps = R.read_snapshots(spark, g.store, "hits")
     return R.with_urls(g, snaps).select(
         F.col("iteration").cast("int").alias("iteration"), "url", "authority", "hub"
     )

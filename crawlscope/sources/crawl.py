@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from crawlscope.functions.html_links import page_hrefs_udf
 from crawlscope.functions.inflate import inflate_udf
+from crawlscope.sources.tables import spread_small_input
 
 
 def payload_bytes(payload: Column) -> Column:
@@ -26,7 +27,7 @@ def decode_crawl(crawl: DataFrame) -> DataFrame:
     error is ``bad_payload`` when the payload is empty, not base64, or not a complete
     zlib stream; html is NULL then.
     """
-    pages = crawl.dropDuplicates(["doc_id"]).select(
+    pages = spread_small_input(crawl.dropDuplicates(["doc_id"])).select(
         "doc_id", inflate_udf(payload_bytes(F.col("payload"))).alias("html")
     )
     return pages.withColumn("error", F.when(F.col("html").isNull(), F.lit("bad_payload")))
@@ -38,7 +39,7 @@ def crawl_anchors(crawl: DataFrame) -> DataFrame:
     The pages are inflated and scanned where they are read, so only the hrefs travel
     through later shuffles, never the HTML.
     """
-    scanned = crawl.select(
+    scanned = spread_small_input(crawl.select("doc_id", "payload")).select(
         "doc_id", page_hrefs_udf(payload_bytes(F.col("payload"))).alias("a")
     ).select(
         "doc_id",
