@@ -29,6 +29,31 @@ def graph_nodes(pages: DataFrame, links: DataFrame) -> DataFrame:
     return crawled.unionByName(outside)
 
 
+def host_graph(host_links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Site-level graph from host link counts: (nodes, weighted edges).
+
+    Nodes are every host on either side of ``host_links`` (src_host, dst_host, links),
+    as ``(url, doc_id, out_degree)`` with the host in ``url`` and ``doc_id = -1``; edges
+    are the cross-host pairs ``(src, dst, weight)``. out_degree is a host's total
+    outgoing cross-host weight, so a host that only links to itself is a leaf.
+    """
+    cross = host_links.filter(F.col("src_host") != F.col("dst_host")).select(
+        F.col("src_host").alias("src"), F.col("dst_host").alias("dst"), F.col("links").cast("bigint").alias("weight")
+    )
+    out_deg = cross.groupBy("src").agg(F.sum("weight").cast("bigint").alias("out_degree"))
+    hosts = (
+        host_links.select(F.col("src_host").alias("url"))
+        .unionByName(host_links.select(F.col("dst_host").alias("url")))
+        .distinct()
+    )
+    nodes = hosts.join(out_deg.withColumnRenamed("src", "url"), "url", "left").select(
+        "url",
+        F.lit(-1).cast("bigint").alias("doc_id"),
+        F.coalesce("out_degree", F.lit(0)).cast("bigint").alias("out_degree"),
+    )
+    return nodes, cross
+
+
 def ordered_out_links(links: DataFrame) -> DataFrame:
     """(url, links): each source's targets in document order (a page has a bounded number)."""
     return links.groupBy("src").agg(

@@ -278,6 +278,20 @@ def pagerank_converged(spark: SparkSession, tables: str) -> DataFrame:
     return R.with_urls(g, state).select("url", "rank", F.lit(rounds).cast("int").alias("rounds"))
 
 
+def host_rank(spark: SparkSession, tables: str) -> DataFrame:
+    """PageRank of whole sites over cross-host link counts, seven rounds from 1.0.
+
+    A host's outgoing rank is shared in proportion to its link counts to each other
+    host; hosts without outgoing cross-host links are the leaves.
+    """
+    nodes, edges = G.host_graph(L.host_links(crawl_stages(spark, tables).links))
+    g = R.index_graph(nodes, edges)
+    state = R.pagerank(g, 7)
+    return R.with_urls(g, state.drop("is_leaf"), "is_leaf").select(
+        F.col("url").alias("host"), "rank", "is_leaf"
+    )
+
+
 def pagerank_compat(spark: SparkSession, tables: str) -> DataFrame:
     """PageRank with the original graph defects, for comparison with old outputs."""
     c = crawl_stages(spark, tables)

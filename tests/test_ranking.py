@@ -175,3 +175,41 @@ def test_page_without_links_and_duplicates(spark, tmp_path):
     assert jobs.hits_report_totals(spark, t).first().total_leaves == 1
     compat = by_url(jobs.pagerank_compat(spark, t), "doc_id", "is_leaf")
     assert compat["http://c.com/none"] == (-1, True)
+
+
+def brute_force_host_rank(pairs, rounds=7, d=0.85):
+    """Dense PageRank over (src_host, dst_host, links) rows, for comparison."""
+    hosts = sorted({h for s, t, _ in pairs for h in (s, t)})
+    out = {h: 0 for h in hosts}
+    for s, t, w in pairs:
+        if s != t:
+            out[s] += w
+    rank = {h: 1.0 for h in hosts}
+    for _ in range(rounds):
+        leaf = sum(r for h, r in rank.items() if out[h] == 0)
+        new = {h: d * leaf / len(hosts) + (1 - d) for h in hosts}
+        for s, t, w in pairs:
+            if s != t:
+                new[t] += d * rank[s] * w / out[s]
+        rank = new
+    return rank, {h: out[h] == 0 for h in hosts}
+
+
+def test_host_rank_matches_brute_force(spark, tmp_path):
+    pages = [
+        (1, "http://a.com/", '<a href="http://b.com/x">1</a><a href="http://b.com/y">2</a><a href="/z">3</a>'),
+        (2, "http://a.com/z", '<a href="http://c.org/">1</a><a href="http://b.com/x">2</a>'),
+        (3, "http://b.com/x", '<a href="http://c.org/p">1</a><a href="mailto:me@b.com">2</a>'),
+        (4, "http://c.org/", '<a href="/q">1</a><a href="http://D.net:8080/">2</a>'),
+        (5, "http://e.com/", '<a href="/self">1</a>'),
+    ]
+    tables = crawl_tables(tmp_path, pages)
+    pairs = [(r.src_host, r.dst_host, r.links) for r in jobs.host_links(spark, tables).collect()]
+    want, leaves = brute_force_host_rank(pairs)
+    got = {r.host: (r.rank, r.is_leaf) for r in jobs.host_rank(spark, tables).collect()}
+    assert set(got) == set(want) == {"a.com", "b.com", "c.org", "D.net", "e.com"}
+    for host, rank in want.items():
+        assert got[host][0] == pytest.approx(rank, abs=1e-9)
+        assert got[host][1] == leaves[host]
+    assert got["e.com"][1] and got["D.net"][1] and not got["a.com"][1]
+    assert sum(r for r, _ in got.values()) == pytest.approx(len(got), abs=1e-9)

@@ -160,3 +160,16 @@ def test_robots_changes_reach_fixed_point(spark, sf):
     }
     assert all(r.disabled == "" and r.url in stray for r in again)
     assert applied.count() >= pages.count()
+
+
+def test_host_rank_laws(spark, sf):
+    from tests.test_ranking import brute_force_host_rank
+
+    pairs = [(r.src_host, r.dst_host, r.links) for r in jobs.host_links(spark, sf).collect()]
+    want, leaves = brute_force_host_rank(pairs)
+    got = {r.host: (r.rank, r.is_leaf) for r in jobs.host_rank(spark, sf).collect()}
+    assert set(got) == set(want)
+    assert sum(r for r, _ in got.values()) == pytest.approx(len(got), rel=1e-9)
+    for host, rank in want.items():
+        assert got[host][0] == pytest.approx(rank, rel=1e-9)
+        assert got[host][1] == leaves[host]
