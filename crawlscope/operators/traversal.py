@@ -1,8 +1,7 @@
 """Traversals of the indexed link graph: hop distances and weakly connected components.
 
-Both are frontier iterations: each round joins only the vertices that changed in the
-previous round to the pre-partitioned edges, and every round is written out so the
-lineage never grows.
+Both iterate with joins and aggregates over the pre-partitioned edges, and every round
+is written out so the lineage never grows.
 """
 
 from __future__ import annotations
@@ -22,61 +21,88 @@ def _write(df: DataFrame, path: str) -> DataFrame:
 def link_hops(graph: IndexedGraph, start_url: str, max_rounds: int = 10_000) -> DataFrame:
     """(vid, hops): least number of links from ``start_url`` to every reachable vertex.
 
-    Breadth-first: a round expands only the newest frontier and keeps targets not yet
-    reached, so each edge is followed at most once over the whole run.
+    Breadth-first: a round expands only the newest level and keeps targets not yet
+    reached, so each edge is followed at most once over the whole run. Each level is
+    written once as its own ``hops=k`` folder; the reached set is read back from all of
+    them, so nothing already reached is rewritten.
     """
     spark = graph.vertices.sparkSession
-    store = scratch_path(spark, "hops")
-    reached = _write(
-        graph.vertices.filter(F.col("url") == start_url).select("vid", F.lit(0).alias("hops")),
-        f"{store}/round=0",
-    )
+    levels = f"{scratch_path(spark, 'hops')}/levels"
+    start = graph.vertices.filter(F.col("url") == start_url).select("vid")
+    front = _write(start, f"{levels}/hops=0")
     edges = graph.by_src.select("src", "dst")
     for k in range(1, max_rounds + 1):
-        front = reached.filter(F.col("hops") == k - 1).select(F.col("vid").alias("src"))
+        if front.isEmpty():
+            break
+        reached = spark.read.parquet(levels).select("vid")
         nxt = (
-            edges.join(front, "src")
+            edges.join(front.select(F.col("vid").alias("src")), "src")
             .select(F.col("dst").alias("vid"))
             .distinct()
-            .join(reached.select("vid"), "vid", "left_anti")
-            .select("vid", F.lit(k).alias("hops"))
+            .join(reached, "vid", "left_anti")
         )
-        nxt = _write(nxt, f"{store}/new={k}")
-        if nxt.isEmpty():
-            break
-        reached = _write(reached.unionByName(nxt), f"{store}/round={k}")
-    return reached
+        front = _write(nxt, f"{levels}/hops={k}")
+    return spark.read.parquet(levels).select("vid", F.col("hops").cast("int").alias("hops"))
+
+
+def _undirected(pairs: DataFrame) -> DataFrame:
+    """Distinct undirected edges (u, v) with u < v from (a, b) pairs; self-links dropped."""
+    return (
+        pairs.filter(F.col("a") != F.col("b"))
+        .select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v"))
+        .distinct()
+    )
+
+
+def large_star(edges: DataFrame) -> DataFrame:
+    """Connect every neighbour of a vertex that is greater than it to the least vertex
+    of its closed neighbourhood."""
+    both = edges.select(F.col("u").alias("x"), F.col("v").alias("y")).unionByName(
+        edges.select(F.col("v").alias("x"), F.col("u").alias("y"))
+    )
+    least = both.groupBy("x").agg(F.min("y").alias("m")).select("x", F.least("x", "m").alias("m"))
+    out = both.filter(F.col("y") > F.col("x")).join(least, "x")
+    return _undirected(out.select(F.col("m").alias("a"), F.col("y").alias("b")))
+
+
+def small_star(edges: DataFrame) -> DataFrame:
+    """Connect a vertex and all its smaller neighbours to the least of them."""
+    least = edges.groupBy("v").agg(F.min("u").alias("m"))
+    neighbours = edges.join(least, "v").select(F.col("m").alias("a"), F.col("u").alias("b"))
+    centre = least.select(F.col("m").alias("a"), F.col("v").alias("b"))
+    return _undirected(neighbours.unionByName(centre))
+
+
+def is_star_forest(edges: DataFrame) -> bool:
+    """True when every vertex is either a centre or a leaf with exactly one centre."""
+    roles = edges.select(F.col("u").alias("n"), F.lit(0).alias("leaf")).unionByName(
+        edges.select(F.col("v").alias("n"), F.lit(1).alias("leaf"))
+    )
+    counts = roles.groupBy("n").agg(F.sum("leaf").alias("l"), F.count(F.lit(1)).alias("c"))
+    return counts.filter((F.col("l") > 1) | ((F.col("l") == 1) & (F.col("c") > 1))).isEmpty()
 
 
 def link_components(graph: IndexedGraph, max_rounds: int = 10_000) -> DataFrame:
     """(vid, component): the smallest vid in each weakly connected component.
 
     Vertex numbers follow URL byte order, so the smallest vid is the smallest URL.
-    Min-label propagation over undirected edges: a round sends the labels that changed
-    in the previous round to their neighbours and keeps any smaller label received.
+    Alternates large-star and small-star rounds (Kiveris et al., "Connected Components
+    in MapReduce and Beyond", 2014) over the undirected edge set until every component
+    is a star around its least vertex; that takes O(log^2 n) rounds rather than one per
+    link on the longest shortest path. Every round keeps at most as many edges as the
+    graph has and is written out, so the lineage never grows.
     """
     spark = graph.vertices.sparkSession
     store = scratch_path(spark, "components")
-    e = graph.by_src.filter(F.col("src") != F.col("dst")).select("src", "dst")
-    both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = _write(both, f"{store}/edges")
-    labels = _write(graph.vertices.select("vid", F.col("vid").alias("component")), f"{store}/labels=0")
-    changed = labels
+    pairs = graph.by_src.select(F.col("src").alias("a"), F.col("dst").alias("b"))
+    edges = _write(_undirected(pairs), f"{store}/edges=0")
     for k in range(1, max_rounds + 1):
-        offers = (
-            both.join(changed.select(F.col("vid").alias("src"), F.col("component").alias("offer")), "src")
-            .groupBy("dst")
-            .agg(F.min("offer").alias("offer"))
-            .withColumnRenamed("dst", "vid")
-        )
-        better = labels.join(offers, "vid").filter(F.col("offer") < F.col("component"))
-        changed = _write(better.select("vid", F.col("offer").alias("component")), f"{store}/changed={k}")
-        if changed.isEmpty():
+        if is_star_forest(edges):
             break
-        labels = _write(
-            labels.join(changed.withColumnRenamed("component", "c"), "vid", "left").select(
-                "vid", F.coalesce("c", "component").alias("component")
-            ),
-            f"{store}/labels={k}",
-        )
-    return labels
+        larger = _write(large_star(edges), f"{store}/large={k}")
+        edges = _write(small_star(larger), f"{store}/edges={k}")
+    centres = edges.select(F.col("v").alias("vid"), F.col("u").alias("component"))
+    labels = graph.vertices.select("vid").join(centres, "vid", "left").select(
+        "vid", F.coalesce("component", "vid").alias("component")
+    )
+    return _write(labels, f"{store}/labels")

@@ -18,7 +18,7 @@ from crawlscope.sources.url_dictionary import clean_url_dictionary
 
 @dataclass
 class CrawlStages:
-    """Lazily built stages of one crawl; the link table is checkpointed once when first used."""
+    """Lazily built stages of one crawl; the anchors and link tables are checkpointed once when first used."""
 
     spark: SparkSession
     tables: str
@@ -34,8 +34,12 @@ class CrawlStages:
 
     @cached_property
     def anchors(self) -> DataFrame:
-        """(doc_id, base_href, hrefs, error) per distinct crawled doc_id."""
-        return crawl_anchors(self.crawl)
+        """(doc_id, base_href, hrefs, error) per distinct crawled doc_id, checkpointed.
+
+        Both the page table (which pages decode) and the link table (their hrefs) read
+        it, so the crawl is inflated and scanned by Python once; only hrefs are stored.
+        """
+        return crawl_anchors(self.crawl).checkpoint()
 
     @cached_property
     def attached(self) -> DataFrame:
