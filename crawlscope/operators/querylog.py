@@ -7,6 +7,8 @@ host or query never sends its raw rows through one task.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -114,8 +116,10 @@ def heavy_items(items: DataFrame, col: str, share: float = 0.001) -> DataFrame:
     """(col, n) for items that make up at least ``share`` of all rows.
 
     Counts come from a partial-and-final aggregate, so they are exact; the total is a
-    scalar subquery, computed once and applied as a constant filter.
+    scalar subquery, computed once and applied as a constant filter. The threshold is
+    compared in decimal arithmetic, so a count exactly on it is kept.
     """
     counts = items.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-    total = items.agg(F.count(F.lit(1)).alias("total")).scalar()
-    return counts.filter(F.col("n") * F.lit(1.0) >= total * F.lit(share)).select(col, "n")
+    total = items.agg(F.count(F.lit(1)).cast("decimal(20,0)").alias("total")).scalar()
+    threshold = total * F.lit(Decimal(str(share)))
+    return counts.filter(F.col("n").cast("decimal(20,0)") >= threshold).select(col, "n")

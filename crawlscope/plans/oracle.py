@@ -35,6 +35,31 @@ FROM (SELECT word, CAST(count(*) AS BIGINT) AS n FROM ({_TOKENS})
 ORDER BY n DESC, word LIMIT 30
 """
 
+TOKENIZE_CORPUS_SQL = f"""
+SELECT line_id, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS pos, unnest(toks) AS word
+FROM (
+  SELECT line_id,
+         flatten(list_transform(regexp_split_to_array(line, '\\r\\n|\\r|\\n'),
+                                lambda pl: regexp_extract_all(pl, '{_TOKEN}'))) AS toks
+  FROM corpus_lines
+)
+"""
+
+HEAVY_WORDS_SQL = f"""
+WITH counts AS (SELECT word, CAST(count(*) AS BIGINT) AS n FROM ({_TOKENS}) GROUP BY word)
+SELECT word, n FROM counts
+WHERE n * 1000 >= (SELECT sum(n) FROM counts)
+"""
+
+SITES_VIEW_SQL = """
+SELECT row_key,
+       decode(arg_max(value, ts) FILTER (WHERE qualifier = 'site')) AS site,
+       decode(arg_max(value, ts) FILTER (WHERE qualifier = 'robots')) AS robots
+FROM site_cells
+WHERE family = 'info'
+GROUP BY row_key
+"""
+
 LATE_LOG_ROWS_SQL = """
 SELECT log_id, any_value(logged_at) AS logged_at, any_value(received_at) AS received_at,
        CAST(floor((epoch_us(any_value(received_at)) - epoch_us(any_value(logged_at))) / 1000000) AS BIGINT)
@@ -49,4 +74,7 @@ ORACLE_SQL = {
     "word_count_per_file": WORD_COUNT_PER_FILE_SQL,
     "top_words": TOP_WORDS_SQL,
     "late_log_rows": LATE_LOG_ROWS_SQL,
+    "tokenize_corpus": TOKENIZE_CORPUS_SQL,
+    "approx_heavy_words": HEAVY_WORDS_SQL,
+    "sites_view": SITES_VIEW_SQL,
 }
