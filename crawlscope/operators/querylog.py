@@ -1,7 +1,7 @@
 """Search-log statistics over parsed, deduplicated log rows.
 
-Inputs are the accepted rows of :func:`crawlscope.sources.search_log.parse_search_log`
-(one per log_id). Every count is a hash aggregate with a map-side partial step, so a hot
+Inputs are accepted search rows, one per log_id, as
+:func:`crawlscope.sources.search_log.accepted_searches` gives them. Every count is a hash aggregate with a map-side partial step, so a hot
 host or query never sends its raw rows through one task.
 """
 
@@ -82,16 +82,15 @@ def delay_seconds(logged, received):
 
 
 def late_rows(raw: DataFrame, max_delay_seconds: int = 3600) -> DataFrame:
-    """Distinct log rows received more than ``max_delay_seconds`` after they were logged."""
+    """Distinct log rows received more than ``max_delay_seconds`` after they were logged.
+
+    ``raw`` has log_id, logged_at, received_at and any other columns to keep; the result
+    adds delay_seconds. Copies of a log_id are identical, so the filter runs before the
+    dedupe and only the late rows are shuffled.
+    """
     limit = F.col("logged_at") + F.make_dt_interval(secs=F.lit(max_delay_seconds))
-    rows = raw.dropDuplicates(["log_id"]).filter(F.col("received_at") > limit)
-    return rows.select(
-        "log_id",
-        "logged_at",
-        "received_at",
-        delay_seconds(F.col("logged_at"), F.col("received_at")).alias("delay_seconds"),
-        "line",
-    )
+    rows = raw.filter(F.col("received_at") > limit).distinct()
+    return rows.withColumn("delay_seconds", delay_seconds(F.col("logged_at"), F.col("received_at")))
 
 
 def approx_distinct_queries(log: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:

@@ -23,6 +23,7 @@ from crawlscope.plans.crawl import crawl_stages
 from crawlscope.session import scratch_path
 from crawlscope.sources import graph_records as GR
 from crawlscope.sources.crawl import decode_crawl as decode_crawl_table
+from crawlscope.sources.search_log import accepted_searches, rejected_lines
 from crawlscope.sources.search_log import parse_search_log as parse_log
 from crawlscope.sources.tables import read_table
 from crawlscope.sources.wide_table import pages_view as pages_of, sites_view as sites_of
@@ -37,8 +38,9 @@ def _log(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "search_log")
 
 
-def _accepted(spark: SparkSession, tables: str) -> DataFrame:
-    return parse_log(_log(spark, tables)).filter(F.col("error").isNull())
+def _accepted(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
+    """Accepted searches, one per log_id, carrying only ``columns`` besides log_id."""
+    return accepted_searches(_log(spark, tables), columns)
 
 
 def parse_search_log(spark: SparkSession, tables: str) -> DataFrame:
@@ -48,52 +50,52 @@ def parse_search_log(spark: SparkSession, tables: str) -> DataFrame:
 
 def best_query_per_host(spark: SparkSession, tables: str) -> DataFrame:
     """For each host, the query leading to it most often (greatest query on ties)."""
-    return Q.top_query_per_host(_accepted(spark, tables))
+    return Q.top_query_per_host(_accepted(spark, tables, "host", "query"))
 
 
 def host_query_counts(spark: SparkSession, tables: str) -> DataFrame:
     """How often each query leads to each host."""
-    return Q.host_query_counts(_accepted(spark, tables))
+    return Q.host_query_counts(_accepted(spark, tables, "host", "query"))
 
 
 def log_paths(spark: SparkSession, tables: str) -> DataFrame:
     """Accepted log rows keyed by host and decoded path."""
-    return Q.log_paths(_accepted(spark, tables))
+    return Q.log_paths(_accepted(spark, tables, "host", "url"))
 
 
 def query_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Popularity of each query and the number of hosts it reaches."""
-    return Q.query_totals(_accepted(spark, tables))
+    return Q.query_totals(_accepted(spark, tables, "query", "host"))
 
 
 def log_url_hits(spark: SparkSession, tables: str) -> DataFrame:
     """Search landings per canonical page URL."""
-    return Q.log_url_hits(_accepted(spark, tables))
+    return Q.log_url_hits(_accepted(spark, tables, "host", "url", "query"))
 
 
 def best_query_per_page(spark: SparkSession, tables: str) -> DataFrame:
     """The most frequent query for each canonical page URL."""
-    return Q.best_query_per_page(_accepted(spark, tables))
+    return Q.best_query_per_page(_accepted(spark, tables, "host", "url", "query"))
 
 
 def hourly_host_traffic(spark: SparkSession, tables: str) -> DataFrame:
     """Search traffic per host and UTC hour of event time."""
-    return Q.hourly_host_traffic(_accepted(spark, tables))
+    return Q.hourly_host_traffic(_accepted(spark, tables, "host", "logged_at", "query"))
 
 
 def late_log_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Log rows received more than an hour after they were logged."""
-    return Q.late_rows(_log(spark, tables), 3600).drop("line")
+    return Q.late_rows(_log(spark, tables).select("log_id", "logged_at", "received_at"), 3600)
 
 
 def approx_distinct_queries(spark: SparkSession, tables: str) -> DataFrame:
     """Estimated distinct queries per host (exact for small hosts)."""
-    return Q.approx_distinct_queries(_accepted(spark, tables))
+    return Q.approx_distinct_queries(_accepted(spark, tables, "host", "query"))
 
 
 def approx_heavy_queries(spark: SparkSession, tables: str) -> DataFrame:
     """Queries making up at least a thousandth of accepted searches."""
-    return Q.heavy_items(_accepted(spark, tables).select("query"), "query", 0.001)
+    return Q.heavy_items(_accepted(spark, tables, "query").select("query"), "query", 0.001)
 
 
 # ----------------------------------------------------------------------- crawl
@@ -216,12 +218,15 @@ def hits_graph_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
     return GR.read_hits_graph(spark, path)
 
 
+def _without_www(host):
+    return F.regexp_replace(host, r"^www\.", "")
+
+
 def search_crawl_coverage(spark: SparkSession, tables: str) -> DataFrame:
     """Per searched host, its searches and the crawled pages on it."""
-    strip = lambda c: F.regexp_replace(c, r"^www\.", "")
-    log = _accepted(spark, tables).filter(F.col("host") != "")
-    searches = log.groupBy(strip(F.col("host")).alias("host")).agg(F.count(F.lit(1)).alias("searches"))
-    pages = crawl_stages(spark, tables).pages.select(strip(authority_host("url")).alias("host"), "url")
+    log = _accepted(spark, tables, "host").filter(F.col("host") != "")
+    searches = log.groupBy(_without_www(F.col("host")).alias("host")).agg(F.count(F.lit(1)).alias("searches"))
+    pages = crawl_stages(spark, tables).pages.select(_without_www(authority_host("url")).alias("host"), "url")
     per_host = pages.filter(F.col("host").isNotNull()).groupBy("host").agg(F.count_distinct("url").alias("pages"))
     return searches.join(per_host, "host", "left").select(
         "host", "searches", F.coalesce("pages", F.lit(0)).cast("bigint").alias("pages")
@@ -478,7 +483,7 @@ def approx_heavy_words(spark: SparkSession, tables: str) -> DataFrame:
 def rejected_rows(spark: SparkSession, tables: str) -> DataFrame:
     """All bad input the jobs skip, with stage and reason."""
     c = crawl_stages(spark, tables)
-    log = parse_log(_log(spark, tables)).select(F.col("log_id").alias("key"), "error")
+    log = rejected_lines(_log(spark, tables)).select(F.col("log_id").alias("key"), "error")
     crawl = c.anchors.select(F.col("doc_id").alias("key"), "error")
     attach = c.attached.select(F.col("doc_id").alias("key"), "error")
     return union_rejected(
