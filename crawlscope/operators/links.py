@@ -47,8 +47,12 @@ def extract_links(pages: DataFrame) -> DataFrame:
     kept = pages.select(
         "doc_id", F.col("url").alias("src"), F.filter(resolved, lambda x: x != "").alias("targets")
     )
-    exploded = kept.select("doc_id", "src", F.posexplode("targets").alias("pos", "raw"))
-    return exploded.select("doc_id", "src", "pos", canonical_url("raw").alias("dst"))
+    # The outer form keeps the optimizer from inferring a non-empty filter on the
+    # targets below this point, which would evaluate the Python resolver twice.
+    exploded = kept.select("doc_id", "src", F.posexplode_outer("targets").alias("pos", "raw"))
+    return exploded.filter(F.col("raw").isNotNull()).select(
+        "doc_id", "src", "pos", canonical_url("raw").alias("dst")
+    )
 
 
 def link_weights(links: DataFrame) -> DataFrame:

@@ -25,11 +25,12 @@ def decode_crawl(crawl: DataFrame) -> DataFrame:
     """Page table (doc_id, html, error), one row per doc_id.
 
     error is ``bad_payload`` when the payload is empty, not base64, or not a complete
-    zlib stream; html is NULL then.
+    zlib stream; html is NULL then. Repeated rows are identical copies: they are dropped
+    before inflating (reduced map-side first), so only the compressed payload is
+    shuffled, and the inflate runs spread over the shuffle's partitions.
     """
-    pages = spread_small_input(crawl.dropDuplicates(["doc_id"])).select(
-        "doc_id", inflate_udf(payload_bytes(F.col("payload"))).alias("html")
-    )
+    deduped = crawl.select("doc_id", "payload").dropDuplicates(["doc_id"])
+    pages = deduped.select("doc_id", inflate_udf(payload_bytes(F.col("payload"))).alias("html"))
     return pages.withColumn("error", F.when(F.col("html").isNull(), F.lit("bad_payload")))
 
 
