@@ -89,7 +89,7 @@ def late_rows(raw: DataFrame, max_delay_seconds: int = 3600) -> DataFrame:
     dedupe and only the late rows are shuffled.
     """
     limit = F.col("logged_at") + F.make_dt_interval(secs=F.lit(max_delay_seconds))
-    rows = raw.filter(F.col("received_at") > limit).distinct()
+    rows = raw.filter(F.col("received_at") > limit).dropDuplicates(["log_id"])
     return rows.withColumn("delay_seconds", delay_seconds(F.col("logged_at"), F.col("received_at")))
 
 

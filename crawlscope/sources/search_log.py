@@ -1,6 +1,6 @@
 """The raw search log: ``query TAB url`` lines, delivered at least once.
 
-Parsing splits the line at its first two tabs, keeps every distinct ``log_id`` once
+Parsing keeps every distinct ``log_id`` once, splits the line at its first two tabs
 and marks lines that cannot be used:
 
 * ``no_tab``  - the line has no tab (empty lines included);
@@ -46,28 +46,29 @@ def parse_lines(rows: DataFrame) -> DataFrame:
     )
 
 
-def parse_search_log(raw: DataFrame) -> DataFrame:
-    """Deduplicated, parsed log: log_id, logged_at, received_at, query, url, host, error.
+def dedupe_log(raw: DataFrame) -> DataFrame:
+    """One row per log_id; repeated deliveries are identical, so any copy will do.
 
-    Copies of a log_id are identical rows, so they are dropped by a hash ``distinct``
-    after parsing; no sort of the whole log is needed.
+    Keyed on the 8-byte log_id alone, reduced map-side before its shuffle; the columns
+    a job never reads are pruned before it, so the shuffle carries only the line and
+    the ids. Parsing then runs spread over the shuffle's partitions.
     """
-    return parse_lines(raw).select(
+    return raw.dropDuplicates(["log_id"])
+
+
+def parse_search_log(raw: DataFrame) -> DataFrame:
+    """Deduplicated, parsed log: log_id, logged_at, received_at, query, url, host, error."""
+    return parse_lines(dedupe_log(raw)).select(
         "log_id", "logged_at", "received_at", "query", "url", "host", "error"
-    ).distinct()
+    )
 
 
 def accepted_searches(raw: DataFrame, columns: tuple[str, ...] = ("query", "url", "host")) -> DataFrame:
-    """Accepted rows, one per log_id, with ``log_id`` and only the given ``columns``.
-
-    Lines are parsed where they are read and rejected ones dropped there; the copies of
-    a log_id are then removed by a hash ``distinct`` over just these columns, so the one
-    shuffle this needs carries nothing a job does not use.
-    """
-    accepted = parse_lines(raw).filter(F.col("error").isNull())
-    return accepted.select("log_id", *columns).distinct()
+    """Accepted rows, one per log_id, with ``log_id`` and only the given ``columns``."""
+    accepted = parse_lines(dedupe_log(raw)).filter(F.col("error").isNull())
+    return accepted.select("log_id", *columns)
 
 
 def rejected_lines(raw: DataFrame) -> DataFrame:
     """(log_id, error) of every distinct log_id whose line cannot be used."""
-    return parse_lines(raw).filter(F.col("error").isNotNull()).select("log_id", "error").distinct()
+    return parse_lines(dedupe_log(raw)).filter(F.col("error").isNotNull()).select("log_id", "error")
