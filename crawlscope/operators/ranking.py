@@ -22,7 +22,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlscope.session import path_exists, scratch_path
+from crawlscope.session import path_exists, scratch_path, write_new
 
 
 @dataclass
@@ -53,8 +53,8 @@ def index_graph(nodes: DataFrame, weights: DataFrame, store: str | None = None)
     """Number the vertices, store vertices and edges under ``store``, and partition edges.
 
     ``nodes`` is (url, doc_id, out_degree[, is_leaf]); ``weights`` is (src, dst, weight)
-    by URL. When ``store`` already holds a graph it is reused as is, which keeps vertex
-    numbers stable across a resumed run.
+    by URL. When ``store`` already holds a complete graph it is reused as is, which
+    keeps vertex numbers stable across a resumed run; an incomplete one is an error.
     """
     spark = _spark(nodes)
     store = store or scratch_path(spark, "graph")
@@ -63,7 +63,7 @@ def index_graph(nodes: DataFrame, weights: DataFrame, store: str | None = None)
         if "is_leaf" not in nodes.columns:
             nodes = nodes.withColumn("is_leaf", F.col("out_degree") == 0)
         numbered = nodes.orderBy("url").withColumn("vid", F.monotonically_increasing_id())
-        numbered.select("vid", "url", "doc_id", "is_leaf", "out_degree").write.mode("overwrite").parquet(vpath)
+        write_new(numbered.select("vid", "url", "doc_id", "is_leaf", "out_degree"), vpath)
         vertices = spark.read.parquet(vpath)
         src_ids = vertices.select(
             F.col("vid").alias("src_vid"), F.col("url").alias("src"), F.col("out_degree").alias("src_deg")
@@ -79,7 +79,7 @@ def index_graph(nodes: DataFrame, weights: DataFrame, store: str | None = None)
                 (F.col("weight") / F.col("src_deg")).alias("share"),
             )
         )
-        edges.write.mode("overwrite").parquet(epath)
+        write_new(edges, epath)
     vertices = spark.read.parquet(vpath)
     edges = spark.read.parquet(epath)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -94,7 +94,7 @@ def _scores_path(store: str, i: int, kind: str = "pagerank") -> str:
 def _write_round(state: DataFrame, store: str, i: int, kind: str = "pagerank") -> DataFrame:
     spark = _spark(state)
     path = _scores_path(store, i, kind)
-    state.write.mode("overwrite").parquet(path)
+    write_new(state, path)
     return spark.read.parquet(path)
 
 
@@ -259,12 +259,18 @@ def hits_step(graph: IndexedGraph, state: DataFrame, scale: float = 0.1) -> Data
     )
 
 
-def hits(graph: IndexedGraph, iterations: int = 5, scale: float = 0.1) -> DataFrame:
-    """Scores after ``iterations`` scaled rounds, every round stored and resumable."""
+def hits(
+    graph: IndexedGraph, iterations: int = 5, scale: float = 0.1, initial: DataFrame | None = None
+) -> DataFrame:
+    """Scores after ``iterations`` scaled rounds, every round stored and resumable.
+
+    ``initial`` (vid, authority, hub) replaces the scores of 1.0 as round 0.
+    """
     spark = _spark(graph.vertices)
     done = last_complete_round(spark, graph.store, iterations, "hits")
     if done < 0:
-        state = _write_round(initial_hits(graph), graph.store, 0, "hits")
+        start = initial if initial is not None else initial_hits(graph)
+        state = _write_round(start, graph.store, 0, "hits")
         done = 0
     else:
         state = spark.read.parquet(_scores_path(graph.store, done, "hits"))

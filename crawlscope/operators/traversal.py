@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlscope.operators.ranking import IndexedGraph
-from crawlscope.session import scratch_path
+from crawlscope.session import scratch_path, write_new
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    write_new(df, path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_DIRS: dict[int, str] = {}
 
@@ -68,3 +68,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+def write_new(df: DataFrame, path: str) -> None:
+    """Write ``df`` as Parquet to ``path``, which must not exist yet.
+
+    Iterative jobs resume from complete folders (those with ``_SUCCESS``). A folder
+    left incomplete by a stopped run is reported rather than deleted: the library only
+    removes what it wrote itself in the same run.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        state = "complete" if path_exists(spark, f"{path}/_SUCCESS") else "incomplete"
+        raise FileExistsError(f"{path} already exists ({state}); remove it or choose a new folder to run again")
+    df.write.mode("errorifexists").parquet(path)

@@ -69,6 +69,11 @@ def accepted_searches(raw: DataFrame, columns: tuple[str, ...] = ("query", "url"
     return accepted.select("log_id", *columns)
 
 
-def rejected_lines(raw: DataFrame) -> DataFrame:
-    """(log_id, error) of every distinct log_id whose line cannot be used."""
-    return parse_lines(dedupe_log(raw)).filter(F.col("error").isNotNull()).select("log_id", "error")
+def rejected_lines(raw: DataFrame, columns: tuple[str, ...] = ()) -> DataFrame:
+    """(log_id, error, *columns) of every distinct log_id whose line cannot be used.
+
+    Copies are identical, so the rejected rows are picked before the dedupe and only
+    they are shuffled.
+    """
+    rejected = parse_lines(raw).filter(F.col("error").isNotNull())
+    return rejected.select("log_id", "error", *columns).dropDuplicates(["log_id"])
