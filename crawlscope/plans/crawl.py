@@ -18,7 +18,7 @@ from crawlscope.sources.url_dictionary import clean_url_dictionary
 
 @dataclass
 class CrawlStages:
-    """Lazily built stages of one crawl; the anchors and link tables are checkpointed once when first used."""
+    """Lazily built stages of one crawl; anchors, pages and links are checkpointed once when first used."""
 
     spark: SparkSession
     tables: str
@@ -49,8 +49,12 @@ class CrawlStages:
 
     @cached_property
     def pages(self) -> DataFrame:
-        """Surviving pages (url, doc_id, dropped): the lowest doc_id per canonical url."""
-        return L.dedupe_pages(self.attached.filter(F.col("error").isNull()))
+        """Surviving pages (url, doc_id, dropped): the lowest doc_id per canonical url.
+
+        Checkpointed: the link table and the graph nodes both read it, and recomputing
+        it means canonicalizing the whole dictionary and shuffling it again.
+        """
+        return L.dedupe_pages(self.attached.filter(F.col("error").isNull())).checkpoint()
 
     @cached_property
     def links(self) -> DataFrame:
