@@ -50,7 +50,7 @@ def parser() -> argparse.ArgumentParser:
     job("rank-report", "graph", "top 30 URLs by rank and the graph totals")
     job("hits-report", "graph", "top 30 URLs by authority and the graph totals")
     job("robots-flags", "tables", "robots flag changes and the new pages snapshot").add_argument(
-        "--compat", action="store_true", help="keep the original suffix-rule and disabled-state behaviour"
+        "--compat", action="store_true", help="use the earlier suffix-rule and disabled-state rules"
     )
     return p
 

@@ -180,7 +180,7 @@ def pagerank(
 
 
 def pagerank_compat_step(graph: IndexedGraph, state: DataFrame, damping: float = 0.85) -> DataFrame:
-    """A round that, like the original batch jobs, adds every URL that receives rank.
+    """A round on the earlier graph layout, which adds every URL that receives rank.
 
     ``state`` holds only the vertices present so far; N and L come from it. A vertex
     first reached here enters as a non-leaf without links, so its rank leaks later.

@@ -298,7 +298,7 @@ def host_rank(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def pagerank_compat(spark: SparkSession, tables: str) -> DataFrame:
-    """PageRank with the original graph defects, for comparison with old outputs."""
+    """PageRank on the earlier graph layout (late-added targets, lost ids), to compare with outputs made under it."""
     c = crawl_stages(spark, tables)
     known = c.dictionary.select("url").distinct()
     nodes = c.nodes.withColumn("is_leaf", F.col("out_degree") == 0)
@@ -412,7 +412,7 @@ def robots_flag_changes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def robots_flag_changes_compat(spark: SparkSession, tables: str) -> DataFrame:
-    """Flag changes with the original suffix-rule and disabled-state behaviour."""
+    """Flag changes under the earlier suffix-rule and disabled-state rules, to compare with outputs made under them."""
     return RB.flag_changes(_pages(spark, tables), _sites(spark, tables), compat=True)
 
 
