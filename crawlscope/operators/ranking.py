@@ -140,17 +140,23 @@ def _rank_sums(graph: IndexedGraph, state: DataFrame) -> DataFrame:
     )
 
 
-def pagerank_step(graph: IndexedGraph, state: DataFrame, damping: float = 0.85) -> DataFrame:
+def pagerank_step(
+    graph: IndexedGraph, state: DataFrame, damping: float = 0.85, with_change: bool = False
+) -> DataFrame:
     """One round: r'(v) = d * (sum of w(u,v) r(u) / outdeg(u) + L / N) + (1 - d).
 
     L is the previous total rank of leaves and N the node count; a vertex without
-    in-links gets d * L / N + (1 - d).
+    in-links gets d * L / N + (1 - d). With ``with_change`` the result also carries
+    ``change``, |r'(v) - r(v)|, taken from the same join.
     """
     leaf = dangling_mass(state).select("leaf_rank").scalar()
     spread = leaf / F.lit(float(graph.n))
     joined = state.join(_rank_sums(graph, state), "vid", "left")
     rank = F.lit(damping) * (F.coalesce("s", F.lit(0.0)) + spread) + F.lit(1.0 - damping)
-    return joined.select("vid", "is_leaf", rank.alias("rank"))
+    cols = [F.col("vid"), F.col("is_leaf"), rank.alias("rank")]
+    if with_change:
+        cols.append(F.abs(rank - F.col("rank")).alias("change"))
+    return joined.select(*cols)
 
 
 def pagerank(
@@ -195,24 +201,22 @@ def pagerank_compat_step(graph: IndexedGraph, state: DataFrame, damping: float =
 def pagerank_converged(
     graph: IndexedGraph, tol: float = 1e-10, max_rounds: int = 200, damping: float = 0.85
 ) -> tuple[DataFrame, int]:
-    """Iterate until no rank moves by more than ``tol`` (at most ``max_rounds``)."""
+    """Iterate until no rank moves by more than ``tol`` (at most ``max_rounds``).
+
+    Each stored round carries every vertex's change from the round before, so the
+    stopping test is one aggregate over the written round, not another join.
+    """
     spark = _spark(graph.vertices)
     store = scratch_path(spark, "pagerank-converged")
     state = _write_round(initial_ranks(graph), store, 0)
     rounds = 0
     while rounds < max_rounds:
         rounds += 1
-        new = _write_round(pagerank_step(graph, state, damping), store, rounds)
-        delta = (
-            new.alias("n")
-            .join(state.alias("o"), "vid")
-            .agg(F.max(F.abs(F.col("n.rank") - F.col("o.rank"))).alias("d"))
-            .first()["d"]
-        )
-        state = new
+        state = _write_round(pagerank_step(graph, state, damping, with_change=True), store, rounds)
+        delta = state.agg(F.max("change").alias("d")).first()["d"]
         if delta is None or delta <= tol:
             break
-    return state, rounds
+    return state.drop("change"), rounds
 
 
 # --------------------------------------------------------------------------- HITS

@@ -227,7 +227,7 @@ def search_crawl_coverage(spark: SparkSession, tables: str) -> DataFrame:
     log = _accepted(spark, tables, "host").filter(F.col("host") != "")
     searches = log.groupBy(_without_www(F.col("host")).alias("host")).agg(F.count(F.lit(1)).alias("searches"))
     pages = crawl_stages(spark, tables).pages.select(_without_www(authority_host("url")).alias("host"), "url")
-    per_host = pages.filter(F.col("host").isNotNull()).groupBy("host").agg(F.count_distinct("url").alias("pages"))
+    per_host = pages.filter(F.col("host").isNotNull()).groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
     return searches.join(per_host, "host", "left").select(
         "host", "searches", F.coalesce("pages", F.lit(0)).cast("bigint").alias("pages")
     )
