@@ -22,7 +22,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlscope.session import path_exists, scratch_path, write_new
+from crawlscope.session import checkpointed, path_exists, scratch_path, write_new
 
 
 @dataclass
@@ -42,7 +42,7 @@ class IndexedGraph:
     @cached_property
     def by_dst(self) -> DataFrame:
         parts = int(self.edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return self.edges.repartition(parts, "dst").checkpoint()
+        return checkpointed(self.edges.repartition(parts, "dst"))
 
 
 def _spark(df: DataFrame) -> SparkSession:
@@ -83,7 +83,7 @@ def index_graph(nodes: DataFrame, weights: DataFrame, store: str | None = None)
     vertices = spark.read.parquet(vpath)
     edges = spark.read.parquet(epath)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    by_src = edges.repartition(parts, "src").checkpoint()
+    by_src = checkpointed(edges.repartition(parts, "src"))
     return IndexedGraph(vertices, edges, by_src, vertices.count(), store)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from crawlscope.operators import graph as G
 from crawlscope.operators import links as L
 from crawlscope.operators.ranking import IndexedGraph, index_graph
+from crawlscope.session import checkpointed
 from crawlscope.sources.crawl import crawl_anchors
 from crawlscope.sources.tables import read_table
 from crawlscope.sources.url_dictionary import clean_url_dictionary
@@ -39,7 +40,7 @@ class CrawlStages:
         Both the page table (which pages decode) and the link table (their hrefs) read
         it, so the crawl is inflated and scanned by Python once; only hrefs are stored.
         """
-        return crawl_anchors(self.crawl).checkpoint()
+        return checkpointed(crawl_anchors(self.crawl))
 
     @cached_property
     def attached(self) -> DataFrame:
@@ -54,7 +55,7 @@ class CrawlStages:
         Checkpointed: the link table and the graph nodes both read it, and recomputing
         it means canonicalizing the whole dictionary and shuffling it again.
         """
-        return L.dedupe_pages(self.attached.filter(F.col("error").isNull())).checkpoint()
+        return checkpointed(L.dedupe_pages(self.attached.filter(F.col("error").isNull())))
 
     @cached_property
     def links(self) -> DataFrame:
@@ -62,7 +63,7 @@ class CrawlStages:
         hrefs = self.pages.select("url", "doc_id").join(
             self.anchors.select("doc_id", "base_href", "hrefs"), "doc_id"
         )
-        return L.extract_links(hrefs).checkpoint()
+        return checkpointed(L.extract_links(hrefs))
 
     @cached_property
     def weights(self) -> DataFrame:

@@ -56,6 +56,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or _LOCAL_DIRS[key]
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved under the session's checkpoint folder.
+
+    The saved copy keeps its partitioning and cuts the lineage, so later stages that
+    read it neither recompute it nor shuffle it again.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one job's outputs."""
     root = checkpoint_root(spark).rstrip("/")
