@@ -173,3 +173,38 @@ def test_host_rank_laws(spark, sf):
     for host, rank in want.items():
         assert got[host][0] == pytest.approx(rank, rel=1e-9)
         assert got[host][1] == leaves[host]
+
+
+def test_approximate_reports_within_their_bounds(spark, sf):
+    import bisect
+
+    counts = jobs.host_query_counts(spark, sf).collect()
+    distinct = collections.Counter(r.host for r in counts)
+    est = {r.host: r.queries for r in jobs.approx_distinct_queries(spark, sf).collect()}
+    assert set(est) == set(distinct)
+    for host, d in distinct.items():
+        assert est[host] == d if d < 100 else abs(est[host] - d) <= 0.05 * d
+
+    per_query = collections.Counter()
+    for r in counts:
+        per_query[r.query] += r.n
+    total = sum(per_query.values())
+    heavy = {r.query: r.n for r in jobs.approx_heavy_queries(spark, sf).collect()}
+    assert heavy
+    for q, n in per_query.items():
+        if n * 1000 >= total:
+            assert q in heavy
+        if n * 2000 < total:
+            assert q not in heavy
+    for q, n in heavy.items():
+        assert abs(n - per_query[q]) <= 0.01 * per_query[q]
+
+    degs = sorted(r.in_degree for r in jobs.invert_links(spark, sf).select("in_degree").collect())
+    slack = max(0.001 * len(degs), 1.0)
+    quantiles = {r.p: r.value for r in jobs.approx_in_degree_quantiles(spark, sf).collect()}
+    assert sorted(quantiles) == [0.5, 0.9, 0.99, 0.999]
+    for p, value in quantiles.items():
+        first, last = bisect.bisect_left(degs, value) + 1, bisect.bisect_right(degs, value)
+        assert first <= last, value
+        target = p * len(degs)
+        assert first - slack <= target <= last + slack
