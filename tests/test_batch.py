@@ -149,3 +149,20 @@ def test_command_line_knows_every_job():
         ["robots-flags", "t", "o", "--compat"],
     ):
         assert p.parse_args(argv).job == argv[0]
+
+
+def test_pagerank_resumes_a_stopped_run(spark, crawl, tmp_path):
+    import shutil
+
+    graph, out = str(tmp_path / "graph"), str(tmp_path / "ranked")
+    batch.write_rank_graph(spark, crawl, graph)
+    batch.write_pagerank(spark, graph, out, rounds=3)
+    # Stand-in for a run stopped after round 3, before its final write: drop the output
+    # graph this test just wrote, keeping the stored rounds.
+    shutil.rmtree(f"{out}/graph")
+    batch.write_pagerank(spark, graph, out, rounds=7)
+    got = {r.url: r.rank for r in batch.GR.read_rank_graph(spark, f"{out}/graph").collect()}
+    want = {r.url: r.rank for r in jobs.pagerank_rounds(spark, crawl).collect()}
+    assert set(got) == set(want)
+    for url, rank in want.items():
+        assert got[url] == pytest.approx(rank, abs=1e-12)
