@@ -295,8 +295,10 @@ def hits_normalized(
 
     A round is authority = A^T hub, then hub = A authority. Scaling does not change a
     vector's direction, so rounds run in batches with one normalization at the end of
-    each batch; the lineage is cut there too. The run stops when a batch changes no
-    normalized hub score by more than ``tol``.
+    each batch; the lineage is cut there too. Inside a run the vectors hold only the
+    vertices that receive a score (a zero adds nothing to the next sums), so a round is
+    two edge joins; the other vertices get 0 at the end. The run stops when a batch
+    changes no normalized hub score by more than ``tol``.
     """
     spark = _spark(graph.vertices)
     store = scratch_path(spark, "hits-normalized")
@@ -307,28 +309,26 @@ def hits_normalized(
     while rounds < max_rounds:
         h = hub
         for _ in range(min(batch, max_rounds - rounds)):
-            a = ids.join(_authority_sums(graph, h), "vid", "left").select(
-                "vid", F.coalesce("a", F.lit(0.0)).alias("authority")
-            )
-            h = ids.join(_hub_sums(graph, a), "vid", "left").select(
-                "vid", F.coalesce("h", F.lit(0.0)).alias("hub")
-            )
+            a = _authority_sums(graph, h).withColumnRenamed("a", "authority")
+            h = _hub_sums(graph, a).withColumnRenamed("h", "hub")
             rounds += 1
         k += 1
         new = _write_round(_unit(h, "hub"), store, k)
         delta = (
-            new.alias("n").join(hub.alias("o"), "vid")
-            .agg(F.max(F.abs(F.col("n.hub") - F.col("o.hub"))).alias("d"))
+            new.alias("n").join(hub.alias("o"), "vid", "full")
+            .agg(F.max(F.abs(F.coalesce("n.hub", F.lit(0.0)) - F.coalesce("o.hub", F.lit(0.0)))).alias("d"))
             .first()["d"]
         )
         hub = new
         if delta is None or delta <= tol:
             break
-    auth = ids.join(_authority_sums(graph, hub), "vid", "left").select(
-        "vid", F.coalesce("a", F.lit(0.0)).alias("authority")
+    auth = _unit(_authority_sums(graph, hub).withColumnRenamed("a", "authority"), "authority")
+    scores = ids.join(auth, "vid", "left").join(hub, "vid", "left").select(
+        "vid",
+        F.coalesce("authority", F.lit(0.0)).alias("authority"),
+        F.coalesce("hub", F.lit(0.0)).alias("hub"),
     )
-    auth = _write_round(_unit(auth, "authority").join(hub, "vid"), store, k + 1)
-    return auth, rounds
+    return _write_round(scores, store, k + 1), rounds
 
 
 # ------------------------------------------------------------------------ reports
