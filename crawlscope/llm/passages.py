@@ -8,8 +8,8 @@ always share an anchor of 7 words at the same place inside the window. Anchors f
 more than one document are then extended to all complete windows around them, and only
 those few windows are compared exactly.
 
-Texts are packed into compressed blocks that are shuffled once and checkpointed. Each of the
-two exchanges sends sorted hashes of a block, each hash once however often the block repeats
+Texts are packed into compressed blocks that are checkpointed once. Each of the two
+exchanges sends sorted hashes of a block, each hash once however often the block repeats
 it, and gets back one bit per hash. A passage shared by a third of all documents therefore
 costs one entry per block.
 """
@@ -181,7 +181,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     )
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     bits = max(1, (4 * partitions - 1).bit_length())
-    blocks = checkpointed(docs.mapInArrow(_pack, "block long, packed binary").repartition(partitions, "block"))
+    blocks = checkpointed(docs.mapInArrow(_pack, "block long, packed binary"))
 
     def send_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
