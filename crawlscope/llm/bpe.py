@@ -30,7 +30,10 @@ PIECES = (
 )
 #: A blank between other white space, where cutting before the blank would split a run.
 _RUN = re.compile(r"\s (?:\s|\Z)")
-_MOST_KEPT = 300_000
+_MOST_KEPT = 200_000
+_LENGTH_BITS, _ENTRY_BITS = 10, 40
+_LENGTH = (1 << _LENGTH_BITS) - 1
+_START = -1
 
 
 def byte_letters() -> list[str]:
@@ -61,69 +64,86 @@ class BytePairCodec:
         value = {letter: byte for byte, letter in enumerate(letters)}
         self.bytes = {i: bytes(map(value.__getitem__, t)) for t, i in self.ids.items() if all(c in value for c in t)}
         self.bytes |= {i: t.encode() for t, i in self.added.items()}
-        self.automaton = ahocorasick.Automaton()
-        self.whole = {token for token in self.ids if self._merged(token) == [token]}
-        for token in self.whole:
-            self.automaton.add_word(token, (self.ids[token], len(token)))
+        self.whole = {token: self._entry(token) for token in self.ids if self._merged(token) == [token]}
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for token, entry in self.whole.items():
+            if len(token) > 1:
+                self.automaton.add_word(token, entry)
         self.automaton.make_automaton()
-        self.follows: dict[tuple[int, int], bool] = {}
+        self.follows: dict[int, bool] = {}
         self.pieces_seen: dict[str, bytes] = {}
         self.words_seen: dict[str, bytes] = {}
 
+    def _entry(self, token: str) -> int:
+        """A token's id and length in one number."""
+        return self.ids[token] << _LENGTH_BITS | len(token)
+
     def _merged(self, text: str) -> list[str]:
         """Tokens of a short text by merging its best-ranked pair until none is left."""
+        rank, none = self.ranks.get, len(self.ranks)
         parts = list(text)
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(pair, len(self.ranks)), k) for k, pair in enumerate(zip(parts, parts[1:])))
-            if rank == len(self.ranks):
-                break
+        ranks = [rank(pair, none) for pair in zip(parts, parts[1:])]
+        while ranks and (best := min(ranks)) < none:
+            at = ranks.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank((parts[at - 1], parts[at]), none)
+            if at < len(ranks):
+                ranks[at] = rank((parts[at], parts[at + 1]), none)
         return parts
 
-    def _may_follow(self, before: int, token: int) -> bool:
-        """Whether the two tokens, put together, encode to themselves."""
-        pair = self.tokens[before], self.tokens[token]
-        if len(self.follows) >= 4 * _MOST_KEPT:
+    def _may_follow(self, before: int, entry: int) -> bool:
+        """Whether two tokens, put together, encode to themselves; any token may start a piece."""
+        if len(self.follows) >= 2 * _MOST_KEPT:
             self.follows.clear()
-        fits = self.follows[before, token] = self._merged("".join(pair)) == [*pair]
+        fits = before == _START
+        if not fits:
+            pair = [self.tokens[e >> _LENGTH_BITS] for e in (before, entry)]
+            fits = self._merged("".join(pair)) == pair
+        self.follows[before << _ENTRY_BITS | entry] = fits
         return fits
 
     def piece_ids(self, piece: str) -> list[int]:
-        """Ids of one piece of text that no token crosses."""
+        """Ids of one piece of text that no token crosses.
+
+        ``last`` holds the last token of the prefix up to each letter. That is the letter
+        itself unless one of the longer tokens that end there may follow the last token of
+        the prefix before it; at most one may. The entry behind the end, which Python also
+        finds before the start, stands for the start.
+        """
         letters = piece.encode("utf-8").decode("latin-1").translate(self.letters)
-        if letters in self.whole:
+        whole, follows = self.whole, self.follows
+        if letters in whole:
             return [self.ids[letters]]
-        last, width = [-1] * (len(letters) + 1), [0] * (len(letters) + 1)
-        follows = self.follows
-        for end, (token, length) in self.automaton.iter(letters):
-            end += 1
-            if last[end] < 0:
-                before = last[end - length]
-                if end == length:
-                    fits = True
-                elif before < 0:
-                    continue
-                elif (fits := follows.get((before, token))) is None:
-                    fits = self._may_follow(before, token)
+        last = [*map(whole.__getitem__, letters), _START]
+        found = -1
+        for end, entry in self.automaton.iter(letters):
+            if end != found:
+                before = last[end - (entry & _LENGTH)]
+                fits = follows.get(before << _ENTRY_BITS | entry)
+                if fits is None:
+                    fits = self._may_follow(before, entry)
                 if fits:
-                    last[end], width[end] = token, length
-        out, at = [], len(letters)
-        while at:
-            out.append(last[at])
-            at -= width[at]
+                    last[end], found = entry, end
+        out, at = [], len(letters) - 1
+        while at >= 0:
+            out.append(last[at] >> _LENGTH_BITS)
+            at -= last[at] & _LENGTH
         return out[::-1]
 
     def _packed(self, text: str) -> bytes:
         """Packed ids of a text, from its pieces; short pieces are kept for the next time."""
-        kept, out = self.pieces_seen, []
+        out = []
         for piece in self.pieces.findall(text):
-            if (ids := kept.get(piece)) is None:
+            kept, name = (self.words_seen, piece[1:]) if piece[0] == " " else (self.pieces_seen, piece)
+            if (ids := kept.get(name)) is None:
                 ids = array("i", self.piece_ids(piece)).tobytes()
                 if len(piece) < 64:
-                    kept[piece] = ids
+                    kept[name] = ids
             out.append(ids)
-        if len(kept) > _MOST_KEPT:
-            kept.clear()
+        if len(self.pieces_seen) > _MOST_KEPT:
+            self.pieces_seen.clear()
         return b"".join(out)
 
     def _words(self, words: list[str]) -> list[bytes]:
@@ -135,7 +155,8 @@ class BytePairCodec:
             at = found.index(None, at + 1)
             word = words[at]
             if (ids := kept.get(word)) is None:
-                ids = self._packed(" " + word)
+                # A word of letters is one piece; any other has to be cut.
+                ids = array("i", self.piece_ids(" " + word)).tobytes() if word.isalpha() else self._packed(" " + word)
                 if len(word) < 64:
                     kept[word] = ids
             found[at] = ids
@@ -183,17 +204,33 @@ def read_vocabulary(path: str) -> str:
         return file.read()
 
 
+def _list_array(ids: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, ids)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+
+
 def encoded(text: Column, vocabulary: str) -> Column:
     """Ids of each whole text as ``array<int>``; a null text gives an empty array."""
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
+        codec = _codec(vocabulary)
+        return _list_array([codec.encode(t or "") for t in texts.to_pylist()])
+
+    return encode.asNondeterministic()(text.cast("string"))  # so that no plan encodes a text twice
+
+
+def encoded_and_decoded(text: Column, vocabulary: str) -> Column:
+    """``struct<ids, text>``: the ids of each whole text and the text decoded from these ids."""
+
+    @F.arrow_udf("struct<ids: array<int>, text: string>")
+    def convert(texts: pa.Array) -> pa.Array:
         codec = _codec(vocabulary)
         ids = [codec.encode(t or "") for t in texts.to_pylist()]
-        ends = np.cumsum([0, *map(len, ids)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+        back = pa.array([codec.decode(i.tolist()) for i in ids], pa.string())
+        return pa.StructArray.from_arrays([_list_array(ids), back], ["ids", "text"])
 
-    return encode(text.cast("string"))
+    return convert.asNondeterministic()(text.cast("string"))
 
 
 def decoded(ids: Column, vocabulary: str) -> Column:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlscope.llm.bpe import decoded, encoded, read_vocabulary
+from crawlscope.llm.bpe import encoded_and_decoded, read_vocabulary
 from crawlscope.llm.main_text import main_texts
 from crawlscope.llm.mixing import mix_sources
 from crawlscope.llm.nearest import top_products
@@ -95,13 +95,13 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, the number and a digest of its token ids, and a digest of the text decoded from them."""
     vocabulary = read_vocabulary(vocabulary_path())
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", encoded(F.col("text"), vocabulary).alias("ids"))
-    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    both = encoded_and_decoded(F.col("text"), vocabulary).alias("both")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", both).select("doc_id", "both.ids", "both.text")
     return docs.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(listed, 256).alias("ids_sha256"),
-        F.sha2(decoded(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
 
 

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from crawlscope.llm.bpe import BytePairCodec, decoded, encoded, read_vocabulary
+from crawlscope.llm.bpe import BytePairCodec, decoded, encoded, encoded_and_decoded, read_vocabulary
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -55,3 +55,5 @@ def test_columns(spark):
     got = sorted(rows.withColumn("ids", ids).withColumn("back", decoded(F.col("ids"), vocabulary)).collect())
     assert [(r.doc_id, len(r.ids), r.back) for r in got] == [(1, 0, ""), (2, 0, ""), (3, 2, "two words"), (3, 2, "two words")]
     assert rows.limit(0).withColumn("ids", ids).count() == 0
+    both = rows.select("doc_id", encoded_and_decoded(F.col("text"), vocabulary).alias("b")).select("doc_id", "b.*")
+    assert sorted((r.doc_id, len(r.ids), r.text) for r in both.collect()) == [(r.doc_id, len(r.ids), r.back) for r in got]
