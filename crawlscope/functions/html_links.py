@@ -4,20 +4,21 @@ Two small per-row functions, each wrapped in an Arrow-batched pandas UDF:
 
 * :func:`page_hrefs` inflates a crawl payload and lists the ``href`` of every ``a``
   element in document order (tags matched case-insensitively, entities decoded,
-  comments and script or style text skipped) plus the first ``base`` href. It needs
-  no URL, so it runs map-side on the crawl dump before any shuffle, and the HTML
-  itself never leaves the task.
+  comments and the text of scripts, styles and titles skipped) plus the first ``base``
+  href. It needs no URL, so it runs map-side on the crawl dump before any shuffle, and the
+  HTML itself never leaves the task.
 * :func:`resolve_hrefs` resolves those hrefs against ``http://<host>`` (or the base
-  href) the way ``java.net.URL`` does, with the usual HTML-parser fixes for ``?q`` and
-  ``./x`` references. Unknown schemes such as ``javascript:`` and malformed
-  references resolve to ``''`` and are dropped by the caller.
+  href) by the rules of RFC 3986, section 5. Unknown schemes such as ``javascript:`` and
+  malformed references resolve to ``''`` and are dropped by the caller.
 """
 
 from __future__ import annotations
 
+import re
 import sys
 import zlib
-from html.parser import HTMLParser
+from html import unescape
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -27,45 +28,51 @@ from pyspark import cloudpickle
 # Ship this module's code with the UDFs so executors need no installed package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Schemes that a stock JVM has URL handlers for; any other scheme fails to resolve.
-KNOWN_SCHEMES = ("http", "https", "ftp", "file", "jar", "mailto", "netdoc")
+# Schemes a link may have; any other scheme fails to resolve.
+KNOWN_SCHEMES = ("http", "https", "ftp", "file", "jar", "mailto")
 
+# Elements whose content is text, whatever it looks like.
+TEXT_ELEMENTS = ("script", "style", "title", "textarea", "xmp", "iframe", "noembed", "noframes")
 
-class _AnchorParser(HTMLParser):
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
-        self.hrefs: list[str] = []
-        self.base: str | None = None
-
-    @staticmethod
-    def _href(attrs: list[tuple[str, str | None]]) -> str | None:
-        for name, value in attrs:
-            if name == "href":
-                return "" if value is None else value
-        return None
+# A comment, a declaration or section, or a tag with its name and attributes.
+_MARKUP = re.compile(
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*?)>", re.DOTALL
+)
+_ATTRIBUTE = re.compile(r"([^\s=/\"'][^\s=/]*)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'][^\s]*)))?")
+# In an attribute, a name without its semicolon is a reference only if no letter, digit or "=" follows.
+_REFERENCE = re.compile(r"&(?:#\d+;?|#[xX][0-9a-fA-F]+;?|[a-zA-Z][a-zA-Z0-9]*+(?:;|(?!=)))")
+_TEXT_END = {name: re.compile(rf"</{name}(?=[\s/>])", re.IGNORECASE) for name in TEXT_ELEMENTS}
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "a":
-            href = self._href(attrs)
-            if href is not None:
-                self.hrefs.append(href)
-        elif tag == "base" and self.base is None:
-            href = self._href(attrs)
-            if href:
-                self.base = href
 
-    handle_startendtag = handle_starttag
+def _href(attributes: str) -> str | None:
+    """The first href among a tag's attributes, decoded; empty if it has no value."""
+    for name, double, single, bare in _ATTRIBUTE.findall(attributes):
+        if name.lower() == "href":
+            return _REFERENCE.sub(lambda m: unescape(m[0]), double or single or bare)
+    return None
 
 
 def anchors(html: str) -> tuple[str | None, list[str]]:
-    """(first base href, hrefs of all a elements in document order)."""
-    p = _AnchorParser()
-    try:
-        p.feed(html)
-        p.close()
-    except Exception:
-        pass
-    return p.base, p.hrefs
+    """(first base href, hrefs of all a elements in document order).
+
+    No markup is an error: what is neither a tag nor a comment is text, and reading goes on
+    behind it.
+    """
+    base, hrefs, at = None, [], 0
+    while found := _MARKUP.search(html, at):
+        at = found.end()
+        name = (found[2] or "").lower()
+        if found[1] or not name:
+            continue
+        if name == "a":
+            if (href := _href(found[3])) is not None:
+                hrefs.append(href)
+        elif name == "base":
+            base = base or _href(found[3]) or None
+        elif name in _TEXT_END:
+            end = _TEXT_END[name].search(html, at)
+            at = end.start() if end else len(html)
+    return base, hrefs
 
 
 def page_hrefs(data: bytes | None) -> dict | None:
@@ -83,225 +90,78 @@ def page_hrefs(data: bytes | None) -> dict | None:
     return {"base_href": base, "hrefs": hrefs}
 
 
-class _Url:
-    __slots__ = ("protocol", "authority", "host", "port", "path", "query", "ref")
-
-    def __init__(self, protocol, authority, host, port, path, query, ref):
-        self.protocol = protocol
-        self.authority = authority
-        self.host = host
-        self.port = port
-        self.path = path
-        self.query = query
-        self.ref = ref
-
-    @property
-    def file(self) -> str:
-        return self.path if self.query is None else f"{self.path}?{self.query}"
-
-    def external(self) -> str:
-        auth = f"//{self.authority}" if self.authority else ""
-        query = f"?{self.query}" if self.query is not None else ""
-        ref = f"#{self.ref}" if self.ref is not None else ""
-        return f"{self.protocol}:{auth}{self.path or ''}{query}{ref}"
-
-
-class MalformedUrl(ValueError):
-    pass
-
-
-def _valid_scheme(s: str) -> bool:
-    if not s or not s[0].isascii() or not s[0].isalpha():
-        return False
-    return all(ch.isascii() and (ch.isalnum() or ch in ".+-") for ch in s[1:])
-
-
-def _parse_port(hostport: str) -> tuple[str, int]:
-    ind = hostport.find(":")
-    if ind < 0:
-        return hostport, -1
-    port_text = hostport[ind + 1 :]
-    port = -1
-    if port_text:
-        try:
-            port = int(port_text)
-        except ValueError as exc:
-            raise MalformedUrl(hostport) from exc
-        if port < -1:
-            raise MalformedUrl(hostport)
-    return hostport[:ind], port
-
-
-def _clean_relative_path(path: str) -> str:
-    while "/./" in path:
-        i = path.index("/./")
-        path = path[:i] + path[i + 2 :]
-    i = 0
-    while True:
-        i = path.find("/../", i)
-        if i < 0:
-            break
-        limit = path.rfind("/", 0, i) if i > 0 else -1
-        if i > 0 and limit >= 0 and path.find("/../", limit) != 0:
-            path = path[:limit] + path[i + 3 :]
-            i = 0
-        else:
-            i += 3
-    while path.endswith("/.."):
-        i = path.find("/..")
-        limit = path.rfind("/", 0, i) if i > 0 else -1
-        if limit >= 0:
-            path = path[: limit + 1]
-        else:
-            break
-    if path.startswith("./") and len(path) > 2:
-        path = path[2:]
-    if path.endswith("/."):
-        path = path[:-1]
-    return path
-
-
-def _parse(context: _Url | None, spec: str) -> _Url:
-    """``new URL(context, spec)`` for hierarchical schemes, returning its parts."""
-    limit = len(spec)
-    while limit > 0 and spec[limit - 1] <= " ":
-        limit -= 1
-    start = 0
-    while start < limit and spec[start] <= " ":
-        start += 1
-    if spec[start : start + 4].lower() == "url:":
-        start += 4
-    a_ref = start < len(spec) and spec[start] == "#"
-    new_protocol = None
-    if not a_ref:
-        i = start
-        while i < limit and spec[i] != "/":
-            if spec[i] == ":":
-                s = spec[start:i].lower()
-                if _valid_scheme(s):
-                    new_protocol = s
-                    start = i + 1
-                break
-            i += 1
-    protocol = new_protocol
-    authority = host = query = ref = path = None
-    port = -1
-    is_relative = False
-    if context is not None and (new_protocol is None or new_protocol == context.protocol):
-        if context.path is not None and context.path.startswith("/"):
-            new_protocol = None
-        if new_protocol is None:
-            protocol = context.protocol
-            authority, host, port = context.authority, context.host, context.port
-            path, query = context.path, context.query
-            is_relative = True
-    if protocol is None:
-        raise MalformedUrl("no protocol: " + spec)
-    if protocol not in KNOWN_SCHEMES:
-        raise MalformedUrl("unknown protocol: " + protocol)
-    i = spec.find("#", start)
-    if i >= 0:
-        ref = spec[i + 1 : limit]
-        limit = i
-    if is_relative and start == limit:
-        query = context.query
-        if ref is None:
-            ref = context.ref
-    if protocol == "mailto":
-        return _Url(protocol, None, None, -1, spec[start:limit], None, ref)
-    if protocol == "jar" and "!/" not in spec:
-        raise MalformedUrl("no !/ in spec")
-
-    is_rel_path = False
-    query_only = False
-    if start < limit:
-        query_start = spec.find("?")
-        query_only = query_start == start
-        if query_start != -1 and query_start < limit:
-            query = spec[query_start + 1 : limit]
-            limit = query_start
-            spec = spec[:query_start]
-    is_unc = spec[start : start + 4] == "////" and start <= limit - 4
-    if not is_unc and start <= limit - 2 and spec[start : start + 2] == "//":
-        start += 2
-        i = spec.find("/", start)
-        if i < 0 or i > limit:
-            i = spec.find("?", start)
-            if i < 0 or i > limit:
-                i = limit
-        host = authority = spec[start:i]
-        at = authority.find("@")
-        if at != -1:
-            host = None if at != authority.rfind("@") else authority[at + 1 :]
-        if host is not None:
-            if host.startswith("["):
-                close = host.find("]")
-                if close < 0:
-                    raise MalformedUrl("invalid IPv6 address")
-                rest = host[close + 1 :]
-                port = -1
-                if rest.startswith(":") and len(rest) > 1:
-                    try:
-                        port = int(rest[1:])
-                    except ValueError as exc:
-                        raise MalformedUrl(host) from exc
-                elif rest and rest != ":":
-                    raise MalformedUrl(host)
-                host = host[: close + 1]
-            else:
-                host, port = _parse_port(host)
-        else:
-            host = ""
-        start = i
-        if authority:
-            path = ""
-    if host is None:
-        host = ""
-    if start < limit:
-        if spec[start] == "/":
-            path = spec[start:limit]
-        elif path:
-            is_rel_path = True
-            ind = path.rfind("/")
-            sep = "/" if ind == -1 and authority is not None else ""
-            path = path[: ind + 1] + sep + spec[start:limit]
-        else:
-            sep = "/" if authority is not None else ""
-            path = sep + spec[start:limit]
-    elif query_only and path is not None:
-        ind = path.rfind("/")
-        if ind < 0:
-            ind = 0
-        path = path[:ind] + "/"
-    if path is None:
-        path = ""
-    if is_rel_path:
-        path = _clean_relative_path(path)
-    return _Url(protocol, authority, host, port, path, query, ref)
+class Reference(NamedTuple):
+    """The five components of a URI reference; those that are absent are None."""
+
+    scheme: str | None
+    authority: str | None
+    path: str
+    query: str | None
+    fragment: str | None
+
+    def text(self) -> str:
+        """The components put together again (RFC 3986, 5.3)."""
+        return "".join(
+            (
+                "" if self.scheme is None else f"{self.scheme}:",
+                "" if self.authority is None else f"//{self.authority}",
+                self.path,
+                "" if self.query is None else f"?{self.query}",
+                "" if self.fragment is None else f"#{self.fragment}",
+            )
+        )
+
+
+_COMPONENTS = re.compile(
+    r"(?:([a-zA-Z][a-zA-Z0-9+.-]*):)?(?://([^/?#]*))?([^?#]*)(?:\?([^#]*))?(?:#(.*))?", re.DOTALL
+)
+_PORT = re.compile(r"(?:.*@)?(?:\[[^\]]*\]|[^:\[]*)(?::\d*)?", re.DOTALL)
+_BLANKS = "".join(map(chr, range(0x21)))
+
+
+def split_reference(text: str) -> Reference:
+    """Components of a reference without outer blanks and control characters."""
+    scheme, *rest = _COMPONENTS.fullmatch(text.strip(_BLANKS)).groups()
+    return Reference(scheme and scheme.lower(), *rest)
+
+
+def _joined_path(base: Reference, path: str) -> str:
+    """A relative path behind the base's last slash, without dot segments (5.2.3 and 5.2.4).
+
+    Steps above the root stay, because crawled URLs are recorded with them.
+    """
+    done: list[str] = []
+    segments = (base.path[: base.path.rfind("/") + 1] + path if base.path else f"/{path}").split("/")
+    for segment in segments:
+        if segment == ".." and len(done) > 1 and done[-1] != "..":
+            done.pop()
+        elif segment != ".":
+            done.append(segment)
+    if segments[-1] == "." or (segments[-1] == ".." and done[-1] != ".."):
+        done.append("")
+    return "/".join(done)
 
 
 def resolve(base: str, ref: str) -> str:
     """Absolute form of ``ref`` against ``base``; '' when it cannot be resolved."""
-    try:
-        try:
-            base_url = _parse(None, base)
-        except MalformedUrl:
-            return _parse(None, ref).external()
-        if ref.startswith("?"):
-            ref = (base_url.path or "") + ref
-        if ref.find(".") == 0 and base_url.file.find("/") != 0:
-            base_url = _Url(
-                base_url.protocol,
-                base_url.authority,
-                base_url.host,
-                base_url.port,
-                "/" + base_url.file,
-                None,
-                None,
-            )
-        return _parse(base_url, ref).external()
-    except MalformedUrl:
+    start, link = split_reference(base), split_reference(ref)
+    if link.scheme not in (None, *KNOWN_SCHEMES) or (link.scheme == "jar" and "!/" not in link.path):
+        return ""
+    if link.authority is not None and not _PORT.fullmatch(link.authority):
         return ""
+    if link.scheme not in (None, start.scheme):
+        return link.text()
+    if link.authority is not None:
+        return link._replace(scheme=start.scheme).text()
+    if link.path.startswith("/"):
+        path, query = link.path, link.query
+    elif link.path:
+        path, query = _joined_path(start, link.path), link.query
+    elif link.query is not None:
+        path, query = start.path or "/", link.query
+    else:
+        path, query = start.path, start.query
+    return Reference(start.scheme, start.authority, path, query, link.fragment).text()
 
 
 def resolve_all(host: str | None, base_href: str | None, hrefs) -> list[str]:

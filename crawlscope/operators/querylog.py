@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlscope.functions.urls import canonical_url, decoded_path
@@ -69,7 +69,7 @@ def best_query_per_page(log: DataFrame) -> DataFrame:
 def hourly_host_traffic(log: DataFrame) -> DataFrame:
     """(host, hour, n, queries): traffic per host and UTC hour of logged_at."""
     return (
-        log.withColumn("hour", F.date_trunc("hour", "logged_at"))
+        log.withColumn("hour", utc_hour(F.col("logged_at")))
         .groupBy("host", "hour")
         .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("query").alias("queries"))
     )
@@ -93,22 +93,18 @@ def late_rows(raw: DataFrame, max_delay_seconds: int = 3600) -> DataFrame:
     return rows.withColumn("delay_seconds", delay_seconds(F.col("logged_at"), F.col("received_at")))
 
 
-def approx_distinct_queries(log: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """(host, queries): HyperLogLog++ estimate of distinct queries per host.
+def approx_distinct_queries(log: DataFrame) -> DataFrame:
+    """(host, queries): distinct queries per host.
 
-    Hosts whose estimate is below ``exact_below`` are recounted exactly; the recount
-    reads only those hosts' (host, query) pairs, deduplicated map-side.
+    Counted exactly in one pass: equal pairs of host and query are dropped before they are
+    shuffled, so an estimate would save little.
     """
-    est = log.groupBy("host").agg(F.approx_count_distinct("query", rsd).alias("est"))
-    small = est.filter(F.col("est") < exact_below).select("host")
-    exact = (
-        log.join(small, "host", "left_semi")
-        .groupBy("host")
-        .agg(F.count_distinct("query").alias("exact"))
-    )
-    return est.join(exact, "host", "left").select(
-        "host", F.coalesce("exact", "est").cast("bigint").alias("queries")
-    )
+    return log.groupBy("host").agg(F.count_distinct("query").alias("queries"))
+
+
+def utc_hour(time: Column) -> Column:
+    """The start of a timestamp's hour in UTC, whatever the session's time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_micros(time) / F.lit(3_600_000_000)) * 3600)
 
 
 def heavy_items(items: DataFrame, col: str, share: float = 0.001) -> DataFrame:
@@ -119,6 +115,6 @@ def heavy_items(items: DataFrame, col: str, share: float = 0.001) -> DataFrame:
     compared in decimal arithmetic, so a count exactly on it is kept.
     """
     counts = items.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-    total = items.agg(F.count(F.lit(1)).cast("decimal(20,0)").alias("total")).scalar()
+    total = counts.agg(F.sum("n").cast("decimal(20,0)").alias("total")).scalar()
     threshold = total * F.lit(Decimal(str(share)))
     return counts.filter(F.col("n").cast("decimal(20,0)") >= threshold).select(col, "n")

@@ -4,12 +4,12 @@ Layout for iteration:
 
 * URLs are replaced by ``vid`` numbers assigned in URL byte order (so the smallest
   ``vid`` is the smallest URL), and the vertex table is written once.
-* The weighted edges are stored once and, per run, hash-partitioned by source (and,
-  for HITS, a second copy by target) and checkpointed. Checkpoints keep their
-  partitioning, so no round shuffles the edges again; only the per-vertex scores move.
-* Each round's scores are written as a numbered snapshot ``<algorithm>/iteration=i``, which
-  both cuts the lineage (the plan does not grow with the round number) and lets a
-  stopped run resume from its last complete round.
+* The weighted edges are stored once. A round joins them to the scores and sums by the
+  other end. No layout is fixed beforehand, so adaptive execution can split the edges of
+  a page or host that very many others link to.
+* Each round's scores are stored as a numbered snapshot, which both cuts the lineage (the
+  plan does not grow with the round number) and lets a stopped run resume from its last
+  complete round.
 * Totals that a round needs (leaf rank, node count, vector norms) are scalar
   subqueries, computed once per round and applied as constants.
 """
@@ -17,101 +17,88 @@ Layout for iteration:
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlscope.session import checkpointed, path_exists, scratch_path, write_new
+from crawlscope.session import StepStore, scratch_path
 
 
 @dataclass
 class IndexedGraph:
-    """Vertices (vid, url, doc_id, is_leaf, out_degree) and weighted vid edges.
-
-    ``by_src`` is partitioned by source; the copy partitioned by target, which only
-    HITS needs, is made on first use.
-    """
+    """Vertices (vid, url, doc_id, is_leaf, out_degree) and weighted vid edges."""
 
     vertices: DataFrame
     edges: DataFrame
-    by_src: DataFrame
     n: int
     store: str
 
-    @cached_property
-    def by_dst(self) -> DataFrame:
-        parts = int(self.edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return checkpointed(self.edges.repartition(parts, "dst"))
-
 
 def _spark(df: DataFrame) -> SparkSession:
     return df.sparkSession
 
 
 def index_graph(nodes: DataFrame, weights: DataFrame, store: str | None = None) -> IndexedGraph:
-    """Number the vertices, store vertices and edges under ``store``, and partition edges.
+    """Number the vertices and store vertices and edges under ``store``.
 
     ``nodes`` is (url, doc_id, out_degree[, is_leaf]); ``weights`` is (src, dst, weight)
-    by URL. When ``store`` already holds a complete graph it is reused as is, which
-    keeps vertex numbers stable across a resumed run; an incomplete one is an error.
+    by URL. What ``store`` already holds is reused, which keeps vertex numbers stable
+    across a resumed run.
     """
     spark = _spark(nodes)
     store = store or scratch_path(spark, "graph")
-    vpath, epath = f"{store}/vertices", f"{store}/edges"
-    if not path_exists(spark, f"{epath}/_SUCCESS"):
-        if "is_leaf" not in nodes.columns:
-            nodes = nodes.withColumn("is_leaf", F.col("out_degree") == 0)
-        numbered = nodes.orderBy("url").withColumn("vid", F.monotonically_increasing_id())
-        write_new(numbered.select("vid", "url", "doc_id", "is_leaf", "out_degree"), vpath)
-        vertices = spark.read.parquet(vpath)
-        src_ids = vertices.select(
-            F.col("vid").alias("src_vid"), F.col("url").alias("src"), F.col("out_degree").alias("src_deg")
-        )
-        dst_ids = vertices.select(F.col("vid").alias("dst_vid"), F.col("url").alias("dst"))
-        edges = (
-            weights.join(src_ids, "src")
-            .join(dst_ids, "dst")
-            .select(
-                F.col("src_vid").alias("src"),
-                F.col("dst_vid").alias("dst"),
-                F.col("weight").cast("double").alias("weight"),
-                (F.col("weight") / F.col("src_deg")).alias("share"),
-            )
+    steps = StepStore(spark, store)
+    if "is_leaf" not in nodes.columns:
+        nodes = nodes.withColumn("is_leaf", F.col("out_degree") == 0)
+    numbered = nodes.orderBy("url").withColumn("vid", F.monotonically_increasing_id())
+    vertices = steps.save("vertices", numbered.select("vid", "url", "doc_id", "is_leaf", "out_degree"))
+    src_ids = vertices.select(
+        F.col("vid").alias("src_vid"), F.col("url").alias("src"), F.col("out_degree").alias("src_deg")
+    )
+    dst_ids = vertices.select(F.col("vid").alias("dst_vid"), F.col("url").alias("dst"))
+    edges = (
+        weights.join(src_ids, "src")
+        .join(dst_ids, "dst")
+        .select(
+            F.col("src_vid").alias("src"),
+            F.col("dst_vid").alias("dst"),
+            F.col("weight").cast("double").alias("weight"),
+            (F.col("weight") / F.col("src_deg")).alias("share"),
         )
-        write_new(edges, epath)
-    vertices = spark.read.parquet(vpath)
-    edges = spark.read.parquet(epath)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    by_src = checkpointed(edges.repartition(parts, "src"))
-    return IndexedGraph(vertices, edges, by_src, vertices.count(), store)
+    )
+    return IndexedGraph(vertices, steps.save("edges", edges), vertices.count(), store)
 
 
-def _scores_path(store: str, i: int, kind: str = "pagerank") -> str:
-    return f"{store}/{kind}/iteration={i}"
+def _write_round(state: DataFrame, store: str, i: int, kind: str = "pagerank") -> DataFrame:
+    return StepStore(_spark(state), store).save(f"{kind}/iteration={i}", state)
 
 
-def _write_round(state: DataFrame, store: str, i: int, kind: str = "pagerank") -> DataFrame:
-    spark = _spark(state)
-    path = _scores_path(store, i, kind)
-    write_new(state, path)
-    return spark.read.parquet(path)
+def _rounds(spark: SparkSession, store: str, kind: str) -> dict[int, str]:
+    """Folders of all complete rounds by number."""
+    lead = f"{kind}/iteration="
+    notes = StepStore(spark, store).notes()
+    return {int(name.removeprefix(lead)): f"{store}/{part}" for name, part in notes.items() if name.startswith(lead)}
 
 
-def last_complete_round(spark: SparkSession, store: str, limit: int, kind: str = "pagerank") -> int:
-    """Greatest stored round number up to ``limit`` whose write completed, or -1."""
-    for i in range(limit, -1, -1):
-        if path_exists(spark, f"{_scores_path(store, i, kind)}/_SUCCESS"):
-            return i
-    return -1
+def _run_rounds(graph: IndexedGraph, kind: str, iterations: int, initial: DataFrame, step) -> DataFrame:
+    """The state after ``iterations`` rounds, going on from the last complete one up to there."""
+    spark = _spark(graph.vertices)
+    done = {i: path for i, path in _rounds(spark, graph.store, kind).items() if i <= iterations}
+    last = max(done, default=0)
+    state = spark.read.parquet(done[last]) if done else _write_round(initial, graph.store, 0, kind)
+    for i in range(last + 1, iterations + 1):
+        state = _write_round(step(state), graph.store, i, kind)
+    return state
 
 
 def read_snapshots(spark: SparkSession, store: str, kind: str = "pagerank") -> DataFrame:
-    """All stored rounds of one algorithm with their ``iteration`` number.
+    """All complete rounds of one algorithm with their ``iteration`` number.
 
-    Filters on ``iteration`` prune folders, so reading one round reads only its files.
+    A filter on ``iteration`` leaves only that round's files to read.
     """
-    return spark.read.parquet(f"{store}/{kind}")
+    rounds = sorted(_rounds(spark, store, kind).items())
+    return reduce(DataFrame.unionByName, (spark.read.parquet(path).withColumn("iteration", F.lit(i)) for i, path in rounds))
 
 
 # ----------------------------------------------------------------------- PageRank
@@ -133,7 +120,7 @@ def initial_ranks(graph: IndexedGraph) -> DataFrame:
 def _rank_sums(graph: IndexedGraph, state: DataFrame) -> DataFrame:
     ranks = state.select(F.col("vid").alias("src"), "rank")
     return (
-        graph.by_src.join(ranks, "src")
+        graph.edges.join(ranks, "src")
         .groupBy("dst")
         .agg(F.sum(F.col("share") * F.col("rank")).alias("s"))
         .withColumnRenamed("dst", "vid")
@@ -169,20 +156,13 @@ def pagerank(
     """Ranks after ``iterations`` rounds, storing every round as a numbered snapshot.
 
     Resumes from the last complete snapshot in the graph's store, so a stopped run
-    restarts where it was and a longer run extends a shorter one.
+    restarts where it was and a longer run extends a shorter one. Rounds stored with another
+    damping are refused.
     """
-    spark = _spark(graph.vertices)
     step = step or pagerank_step
-    done = last_complete_round(spark, graph.store, iterations)
-    if done < 0:
-        start = initial if initial is not None else initial_ranks(graph)
-        state = _write_round(start, graph.store, 0)
-        done = 0
-    else:
-        state = spark.read.parquet(_scores_path(graph.store, done))
-    for i in range(done + 1, iterations + 1):
-        state = _write_round(step(graph, state, damping), graph.store, i)
-    return state
+    StepStore(_spark(graph.vertices), graph.store).require("pagerank damping", f"{damping!r} ({step.__name__})")
+    start = initial if initial is not None else initial_ranks(graph)
+    return _run_rounds(graph, "pagerank", iterations, start, lambda state: step(graph, state, damping))
 
 
 def pagerank_compat_step(graph: IndexedGraph, state: DataFrame, damping: float = 0.85) -> DataFrame:
@@ -230,7 +210,7 @@ def initial_hits(graph: IndexedGraph) -> DataFrame:
 def _authority_sums(graph: IndexedGraph, hub: DataFrame) -> DataFrame:
     h = hub.select(F.col("vid").alias("src"), F.col("hub"))
     return (
-        graph.by_src.join(h, "src")
+        graph.edges.join(h, "src")
         .groupBy("dst")
         .agg(F.sum(F.col("weight") * F.col("hub")).alias("a"))
         .withColumnRenamed("dst", "vid")
@@ -240,7 +220,7 @@ def _authority_sums(graph: IndexedGraph, hub: DataFrame) -> DataFrame:
 def _hub_sums(graph: IndexedGraph, authority: DataFrame) -> DataFrame:
     a = authority.select(F.col("vid").alias("dst"), F.col("authority"))
     return (
-        graph.by_dst.join(a, "dst")
+        graph.edges.join(a, "dst")
         .groupBy("src")
         .agg(F.sum(F.col("weight") * F.col("authority")).alias("h"))
         .withColumnRenamed("src", "vid")
@@ -270,17 +250,9 @@ def hits(
 
     ``initial`` (vid, authority, hub) replaces the scores of 1.0 as round 0.
     """
-    spark = _spark(graph.vertices)
-    done = last_complete_round(spark, graph.store, iterations, "hits")
-    if done < 0:
-        start = initial if initial is not None else initial_hits(graph)
-        state = _write_round(start, graph.store, 0, "hits")
-        done = 0
-    else:
-        state = spark.read.parquet(_scores_path(graph.store, done, "hits"))
-    for i in range(done + 1, iterations + 1):
-        state = _write_round(hits_step(graph, state, scale), graph.store, i, "hits")
-    return state
+    StepStore(_spark(graph.vertices), graph.store).require("hits scale", repr(scale))
+    start = initial if initial is not None else initial_hits(graph)
+    return _run_rounds(graph, "hits", iterations, start, lambda state: hits_step(graph, state, scale))
 
 
 def _unit(df: DataFrame, col: str) -> DataFrame:

@@ -18,7 +18,7 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def link_hops(graph: IndexedGraph, start_url: str, max_rounds: int = 10_000) -> DataFrame:
+def link_hops(graph: IndexedGraph, start_url: str) -> DataFrame:
     """(vid, hops): least number of links from ``start_url`` to every reachable vertex.
 
     Breadth-first: a round expands only the newest level and keeps targets not yet
@@ -30,10 +30,10 @@ def link_hops(graph: IndexedGraph, start_url: str, max_rounds: int = 10_000) ->
     levels = f"{scratch_path(spark, 'hops')}/levels"
     start = graph.vertices.filter(F.col("url") == start_url).select("vid")
     front = _write(start, f"{levels}/hops=0")
-    edges = graph.by_src.select("src", "dst")
-    for k in range(1, max_rounds + 1):
-        if front.isEmpty():
-            break
+    edges = graph.edges.select("src", "dst")
+    k = 0
+    while not front.isEmpty():
+        k += 1
         reached = spark.read.parquet(levels).select("vid")
         nxt = (
             edges.join(front.select(F.col("vid").alias("src")), "src")
@@ -82,7 +82,7 @@ def is_star_forest(edges: DataFrame) -> bool:
     return counts.filter((F.col("l") > 1) | ((F.col("l") == 1) & (F.col("c") > 1))).isEmpty()
 
 
-def link_components(graph: IndexedGraph, max_rounds: int = 10_000) -> DataFrame:
+def link_components(graph: IndexedGraph) -> DataFrame:
     """(vid, component): the smallest vid in each weakly connected component.
 
     Vertex numbers follow URL byte order, so the smallest vid is the smallest URL.
@@ -94,11 +94,11 @@ def link_components(graph: IndexedGraph, max_rounds: int = 10_000) -> DataFrame:
     """
     spark = graph.vertices.sparkSession
     store = scratch_path(spark, "components")
-    pairs = graph.by_src.select(F.col("src").alias("a"), F.col("dst").alias("b"))
+    pairs = graph.edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
     edges = _write(_undirected(pairs), f"{store}/edges=0")
-    for k in range(1, max_rounds + 1):
-        if is_star_forest(edges):
-            break
+    k = 0
+    while not is_star_forest(edges):
+        k += 1
         larger = _write(large_star(edges), f"{store}/large={k}")
         edges = _write(small_star(larger), f"{store}/edges={k}")
     centres = edges.select(F.col("v").alias("vid"), F.col("u").alias("component"))

@@ -10,7 +10,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _LOCAL_DIRS: dict[int, str] = {}
 
@@ -26,6 +28,10 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "crawl
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "16g")
@@ -59,8 +65,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and saved under the session's checkpoint folder.
 
-    The saved copy keeps its partitioning and cuts the lineage, so later stages that
-    read it neither recompute it nor shuffle it again.
+    The saved copy cuts the lineage, so later stages that read it do not compute it again.
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
@@ -72,23 +77,65 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/crawlscope-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on the session's file system (works for any Hadoop URI)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def read_if_there(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is nothing; any other trouble is an error."""
+    try:
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def write_new(df: DataFrame, path: str) -> None:
-    """Write ``df`` as Parquet to ``path``, which must not exist yet.
+    """Write ``df`` as Parquet to ``path``, which must not exist yet."""
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_ALREADY_EXISTS":
+            raise
+        raise FileExistsError(f"{path} already exists; remove it or choose a new folder to run again") from None
 
-    Iterative jobs resume from complete folders (those with ``_SUCCESS``). A folder
-    left incomplete by a stopped run is reported rather than deleted: the library only
-    removes what it wrote itself in the same run.
+
+class StepStore:
+    """Named results of a long job under one folder, so that a stopped job can go on.
+
+    Every attempt to write a result gets a new folder, and only a finished one is noted in
+    the small table ``finished``. What a stopped attempt leaves behind is never read, so
+    nothing has to be repaired or deleted before the next run.
     """
-    spark = df.sparkSession
-    if path_exists(spark, path):
-        state = "complete" if path_exists(spark, f"{path}/_SUCCESS") else "incomplete"
-        raise FileExistsError(f"{path} already exists ({state}); remove it or choose a new folder to run again")
-    df.write.mode("errorifexists").parquet(path)
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder.rstrip("/")
+
+    def notes(self) -> dict[str, str]:
+        """All noted names with their values; a few dozen bytes for each finished step."""
+        table = read_if_there(self.spark, f"{self.folder}/finished", "name string, value string")
+        return {} if table is None else {r.name: r.value for r in table.collect()}
+
+    def note(self, name: str, value: str) -> None:
+        row = self.spark.range(1).select(F.lit(name).alias("name"), F.lit(value).alias("value"))
+        row.coalesce(1).write.mode("append").parquet(f"{self.folder}/finished")
+
+    def require(self, name: str, value: str) -> None:
+        """Note a setting, or refuse to go on with results that were made with another one."""
+        known = self.notes().get(name)
+        if known is None:
+            self.note(name, value)
+        elif known != value:
+            raise ValueError(f"{self.folder} holds results for {name} {known}, not {value}; choose a new folder")
+
+    def read(self, name: str) -> DataFrame | None:
+        """A finished result, or None."""
+        part = self.notes().get(name)
+        return None if part is None else self.spark.read.parquet(f"{self.folder}/{part}")
+
+    def save(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a result and read it back; one that is finished already stays as it is."""
+        if (known := self.read(name)) is not None:
+            return known
+        part = f"{name}/attempt-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(f"{self.folder}/{part}")
+        self.note(name, part)
+        return self.spark.read.parquet(f"{self.folder}/{part}")

@@ -3,7 +3,8 @@
 Fields are joined by `` <<sep>> `` and written as ``name:=value``; every list item is
 followed by `` <<urlSep>> ``. Scores are written as the shortest decimal text that
 reads back to the same double. On import a field is split at its first ``:=`` only.
-Canonical URLs carry no spaces, so the separators cannot occur inside them.
+Canonical URLs carry no spaces, so the separators cannot occur inside them. Line breaks
+and backslashes are written as ``\\n``, ``\\r`` and ``\\\\``, so every record stays on its line.
 """
 
 from __future__ import annotations
@@ -15,6 +16,20 @@ SEP = " <<sep>> "
 URL_SEP = " <<urlSep>> "
 
 
+def _on_one_line(text: Column) -> Column:
+    for plain, written in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        text = F.replace(text, F.lit(plain), F.lit(written))
+    return text
+
+
+def _as_it_was(line: Column) -> Column:
+    """Undo ``_on_one_line``: pairs of backslashes are cut out first, so that they start nothing."""
+    parts = F.transform(
+        F.split(line, r"\\\\"), lambda p: F.replace(F.replace(p, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r"))
+    )
+    return F.array_join(parts, "\\")
+
+
 def _items(c: Column) -> Column:
     return F.concat(F.array_join(c, URL_SEP), F.when(F.size(c) > 0, F.lit(URL_SEP)).otherwise(F.lit("")))
 
@@ -44,12 +59,12 @@ def rank_records(graph: DataFrame) -> DataFrame:
         _field("linksCount", F.size("links").cast("string")),
         _field("links", _items(F.col("links"))),
     )
-    return graph.select(line.alias("value"))
+    return graph.select(_on_one_line(line).alias("value"))
 
 
 def parse_rank_records(lines: DataFrame) -> DataFrame:
     """Node-record lines (``value``) back into a rank graph."""
-    p = F.split(F.col("value"), SEP)
+    p = F.split(_as_it_was(F.col("value")), SEP)
     return lines.select(
         _value(p, 0).alias("url"),
         _value(p, 1).cast("double").alias("rank"),
@@ -72,12 +87,12 @@ def hits_records(graph: DataFrame) -> DataFrame:
         _field("outLinksCount", F.size("out_links").cast("string")),
         _field("outLinks", _items(F.col("out_links"))),
     )
-    return graph.select(line.alias("value"))
+    return graph.select(_on_one_line(line).alias("value"))
 
 
 def parse_hits_records(lines: DataFrame) -> DataFrame:
     """Node-record lines back into a HITS graph."""
-    p = F.split(F.col("value"), SEP)
+    p = F.split(_as_it_was(F.col("value")), SEP)
     return lines.select(
         _value(p, 0).alias("url"),
         _value(p, 1).cast("double").alias("authority"),

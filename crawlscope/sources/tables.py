@@ -9,14 +9,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet``; projections and filters push down to the scan."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input over all cores when its scan yields fewer splits than cores.
-
-    Used before per-row Python work. A large input already has many more splits than
-    cores and is left alone, so this never adds a shuffle of a big table.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
