@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from crawlscope.functions.html_links import page_hrefs_udf
 from crawlscope.functions.inflate import inflate_udf
+from crawlscope.session import scratch_path, write_new
 
 
 def payload_bytes(payload: Column) -> Column:
@@ -20,16 +21,29 @@ def payload_bytes(payload: Column) -> Column:
     return F.try_to_binary(text, F.lit("base64"))
 
 
+def one_fetch_per_page(crawl: DataFrame) -> DataFrame:
+    """(doc_id, payload) of the latest fetch of each doc_id; of equally late ones, the greatest payload.
+
+    Few ids are fetched or delivered more than once. They are found by ids alone, and only
+    their rows are shuffled: the planner knows the size of the stored list and sends it to
+    the payloads as long as it is small.
+    """
+    spark = crawl.sparkSession
+    path = scratch_path(spark, "fetched-again")
+    write_new(crawl.groupBy("doc_id").count().filter("count > 1").select("doc_id"), path)
+    again = spark.read.parquet(path)
+    order = F.struct(*(c for c in ("fetched_at", "payload") if c in crawl.columns))
+    latest = crawl.join(again, "doc_id", "left_semi").groupBy("doc_id").agg(F.max_by("payload", order).alias("payload"))
+    return crawl.join(again, "doc_id", "left_anti").select("doc_id", "payload").unionByName(latest)
+
+
 def decode_crawl(crawl: DataFrame) -> DataFrame:
     """Page table (doc_id, html, error), one row per doc_id.
 
     error is ``bad_payload`` when the payload is empty, not base64, or not a complete
-    zlib stream; html is NULL then. Repeated rows are identical copies: they are dropped
-    before inflating (reduced map-side first), so only the compressed payload is
-    shuffled, and the inflate runs spread over the shuffle's partitions.
+    zlib stream; html is NULL then. Pages are inflated where they are read.
     """
-    deduped = crawl.select("doc_id", "payload").dropDuplicates(["doc_id"])
-    pages = deduped.select("doc_id", inflate_udf(payload_bytes(F.col("payload"))).alias("html"))
+    pages = one_fetch_per_page(crawl).select("doc_id", inflate_udf(payload_bytes(F.col("payload"))).alias("html"))
     return pages.withColumn("error", F.when(F.col("html").isNull(), F.lit("bad_payload")))
 
 
@@ -39,13 +53,11 @@ def crawl_anchors(crawl: DataFrame) -> DataFrame:
     The pages are inflated and scanned where they are read, so only the hrefs travel
     through later shuffles, never the HTML.
     """
-    scanned = crawl.select(
+    scanned = one_fetch_per_page(crawl).select(
         "doc_id", page_hrefs_udf(payload_bytes(F.col("payload"))).alias("a")
     ).select(
         "doc_id",
         F.col("a.base_href").alias("base_href"),
         F.col("a.hrefs").alias("hrefs"),
     )
-    return scanned.dropDuplicates(["doc_id"]).withColumn(
-        "error", F.when(F.col("hrefs").isNull(), F.lit("bad_payload"))
-    )
+    return scanned.withColumn("error", F.when(F.col("hrefs").isNull(), F.lit("bad_payload")))

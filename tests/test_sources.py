@@ -3,10 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from crawlscope.functions.html_links import resolve
+from crawlscope.functions.html_links import anchors, resolve
 from crawlscope.functions.urls import canonical_url
 from crawlscope.sources import graph_records as GR
-from crawlscope.sources.crawl import decode_crawl
+from crawlscope.sources.crawl import decode_crawl, one_fetch_per_page
 from crawlscope.sources.wide_table import pages_view
 
 CANONICAL = [
@@ -98,3 +98,26 @@ def test_node_record_round_trip(spark, tmp_path):
     hpath = str(tmp_path / "hits")
     GR.write_hits_graph(hits, hpath)
     assert GR.read_hits_graph(spark, hpath).collect() == hits.collect()
+
+
+def test_links_behind_odd_markup():
+    found = lambda html: anchors(html)[1]
+    assert found('<![foo[x]]><a href="/b">') == ["/b"]
+    assert found("<title><a href=/no></title><textarea><a href=/no></textarea><A HREF=/yes>") == ["/yes"]
+    assert found("<a name=x><a href><a title='>' href='/a?b=1&amp;c=2&copy=3'><!-- <a href=/no> --><a href=\"/z\"/>") == ["", "/a?b=1&c=2&copy=3", "/z"]
+    assert found("<script>'<a href=/no>'</script ><a href=/1 href=/2><a 'odd\" href=/3>") == ["/1", "/3"]
+    assert anchors("<base target=x><base href='/d/'><base href='/e/'>")[0] == "/d/"
+
+
+def test_latest_fetch_counts(spark):
+    rows = [(1, 1, "a"), (1, 3, "b"), (1, 3, "c"), (1, 2, "d"), (2, 1, "e"), (2, 1, "e")]
+    crawl = spark.createDataFrame(rows, "doc_id long, fetched_at long, payload string")
+    assert sorted(map(tuple, one_fetch_per_page(crawl).collect())) == [(1, "c"), (2, "e")]
+
+
+def test_records_with_line_breaks_and_backslashes(spark, tmp_path):
+    odd = ["http://a.example/x\ny", "http://a.example/\\n\r", "http://a.example/\\\\", "http://a.example/plain"]
+    graph = spark.createDataFrame([(u, 1.0, 1, False, odd) for u in odd], "url string, rank double, doc_id long, is_leaf boolean, links array<string>")
+    GR.write_rank_graph(graph, f"{tmp_path}/g")
+    assert sorted(GR.read_rank_graph(spark, f"{tmp_path}/g").collect()) == sorted(graph.collect())
+    assert any(r.value.startswith("url:=http://a.example/plain <<sep>> ") for r in spark.read.text(f"{tmp_path}/g").collect())
