@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlscope.llm.labelled import descend, labelled_texts
-from crawlscope.llm.words import find_words, in_blocks, text_bytes
+from crawlscope.llm.words import Words, find_words, in_blocks, text_bytes
 
 #: Words are runs of letters: A-Z, a-z and all non-ASCII characters.
 _LETTERS = np.array([chr(b).isalpha() or b >= 128 for b in range(128)] + [True] * 128)
@@ -43,18 +43,19 @@ class _Sentences:
 
 def _sentences(texts: list[bytes], size: int) -> _Sentences:
     words = find_words(texts, ~_LETTERS)
-    columns = [words.hashes(_LOWER)]
-    for k, length in enumerate(_PREFIXES):
-        short = type(words)(words.data, words.start, np.minimum(words.end, words.start + length), words.first)
-        columns.append(short.hashes(_LOWER) + np.uint64(k + 1))
-    features = (np.stack(columns, axis=1) % np.uint64(size)).astype(np.int64)
+    whole = words.hashes(_LOWER)
+    features = np.empty((len(whole), 1 + len(_PREFIXES)), dtype=np.int32)
+    features[:, 0] = whole % np.uint64(size)
+    for k, length in enumerate(_PREFIXES, 1):
+        short = Words(words.data, words.start, np.minimum(words.end, words.start + length), words.first)
+        features[:, k] = (short.hashes(_LOWER) + np.uint64(k)) % np.uint64(size)
     stops = np.flatnonzero(_STOPS[words.data])  # a line feed also ends each text
     number = np.searchsorted(stops, words.start)
     used, sentence = np.unique(number, return_inverse=True)
     end = stops[used] if len(used) else used
     first = np.flatnonzero(np.diff(number, prepend=-1))
     # A word said many times in a row counts once, so that repetition alone convinces nobody.
-    new = np.diff(columns[0], prepend=np.uint64(0)) != 0
+    new = np.diff(whole, prepend=np.uint64(0)) != 0
     new[first] = True
     return _Sentences(features[new], sentence[new], words.doc[first], words.start[first], end)
 
@@ -82,16 +83,17 @@ def fit_toxicity(texts: list[bytes], labels: np.ndarray, size: int = 1 << 18, st
         share = float(labels.mean()) if len(labels) else 0.0
         return ToxicityModel(np.zeros(size, np.float32), 30.0 if share else -30.0)
     found = _sentences(texts, size)
-    doc = np.repeat(found.doc[found.sentence], found.features.shape[1])
-    pairs = np.unique(doc * size + found.features.ravel())
     toxic, all_texts = labels.sum(), len(labels)
-    seen = np.bincount(pairs % size, minlength=size)
-    seen_toxic = np.bincount(pairs % size, labels[pairs // size], minlength=size)
+    seen, seen_toxic = np.zeros(size), np.zeros(size)
+    for kind in found.features.T:  # one kind at a time, to keep the arrays small
+        pairs = np.unique(found.doc[found.sentence] * size + kind)
+        seen += np.bincount(pairs % size, minlength=size)
+        seen_toxic += np.bincount(pairs % size, labels[pairs // size], minlength=size)
     share = seen / all_texts
     error = np.sqrt(share * (1 - share) * (1 / toxic + 1 / (all_texts - toxic))) + 1e-12
     excess = seen_toxic / toxic - (seen - seen_toxic) / (all_texts - toxic)
     known = np.flatnonzero((seen_toxic >= 3) & (excess > 5 * error))
-    column = np.full(size, -1)
+    column = np.full(size, -1, dtype=np.int32)
     column[known] = np.arange(len(known))
     slots = column[found.features]
     word, kind = np.nonzero(slots >= 0)
