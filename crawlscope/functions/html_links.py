@@ -142,12 +142,21 @@ def _joined_path(base: Reference, path: str) -> str:
     return "/".join(done)
 
 
+def rejection(link: Reference) -> str | None:
+    """Why a reference cannot be resolved, or None if it can."""
+    if link.scheme == "javascript":
+        return "javascript"
+    if link.scheme not in (None, *KNOWN_SCHEMES):
+        return "unknown_scheme"
+    if link.authority is not None and not _PORT.fullmatch(link.authority):
+        return "malformed"
+    return "malformed" if link.scheme == "jar" and "!/" not in link.path else None
+
+
 def resolve(base: str, ref: str) -> str:
     """Absolute form of ``ref`` against ``base``; '' when it cannot be resolved."""
     start, link = split_reference(base), split_reference(ref)
-    if link.scheme not in (None, *KNOWN_SCHEMES) or (link.scheme == "jar" and "!/" not in link.path):
-        return ""
-    if link.authority is not None and not _PORT.fullmatch(link.authority):
+    if rejection(link):
         return ""
     if link.scheme not in (None, start.scheme):
         return link.text()
@@ -202,3 +211,13 @@ def resolve_hrefs_udf(host: pd.Series, base_href: pd.Series, hrefs: pd.Series) -
     return pd.Series(
         [resolve_all(h, b, None if r is None else list(r)) for h, b, r in zip(host, base_href, hrefs)]
     )
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def rejections_udf(hrefs: pd.Series) -> pd.Series:
+    """Arrow UDF: for each href of a page, why it cannot be resolved, or NULL."""
+    return hrefs.map(lambda page: None if page is None else [rejection(split_reference(h)) for h in page])
+
+
+# Not to be repeated or moved by the optimizer: one scan of a page costs more than any plan can save.
+page_hrefs_udf = page_hrefs_udf.asNondeterministic()

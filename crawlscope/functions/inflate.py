@@ -32,7 +32,18 @@ def inflate_text(data: bytes | None) -> str | None:
     return out.decode("utf-8", errors="replace")
 
 
+@F.pandas_udf(T.BooleanType())
+def inflates_udf(payload: pd.Series) -> pd.Series:
+    """Arrow UDF: whether the bytes are a complete zlib stream; the text stays in the task."""
+    return payload.map(lambda data: inflate_text(data) is not None).astype(bool)
+
+
 @F.pandas_udf(T.StringType())
 def inflate_udf(payload: pd.Series) -> pd.Series:
     """Arrow UDF: zlib bytes to UTF-8 text, NULL for corrupt streams."""
     return payload.map(inflate_text)
+
+
+# Not to be repeated or moved by the optimizer: inflating costs more than any plan can save.
+inflate_udf = inflate_udf.asNondeterministic()
+inflates_udf = inflates_udf.asNondeterministic()

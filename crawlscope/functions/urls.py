@@ -8,6 +8,8 @@ NULL for every part.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -91,10 +93,22 @@ def normalize_path(path: Column) -> Column:
     return F.concat(F.when(absolute, "/").otherwise(""), dot, body, trailing)
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it.
+
+    A column that stands in several places of an expression is otherwise repeated there,
+    and a chain of such steps grows exponentially.
+    """
+    return F.transform(F.array(value), lambda x: use(x))[0]
+
+
 def normalize_uri(c: Column | str) -> Column:
     """``URI.normalize()`` on a string; a string that does not parse is returned as is."""
     s = _col(c)
-    path = uri_part(s, "PATH")
+    return bound(uri_part(s, "PATH"), lambda path: _with_normal_path(s, path))
+
+
+def _with_normal_path(s: Column, path: Column) -> Column:
     prefix = F.regexp_extract(s, _BEFORE_PATH, 0)
     rest = F.substring(s, F.length(prefix) + F.length(path) + 1, 1 << 30)
     touched = path.isNotNull() & (path != "") & path.rlike(_NEEDS_NORMALIZING)
@@ -113,6 +127,6 @@ def canonical_url(c: Column | str) -> Column:
     s = F.replace(s, F.lit("https:"), F.lit("http:"))
     for junk in ("www.", " ", "<br/>", "<br>", '"'):
         s = F.replace(s, F.lit(junk), F.lit(""))
-    s = F.when(s.startswith("//"), F.concat(F.lit("http:"), s)).otherwise(s)
-    s = F.when(s.endswith("/"), F.left(s, F.length(s) - 1)).otherwise(s)
-    return normalize_uri(s)
+    s = bound(s, lambda x: F.when(x.startswith("//"), F.concat(F.lit("http:"), x)).otherwise(x))
+    s = bound(s, lambda x: F.when(x.endswith("/"), F.left(x, F.length(x) - 1)).otherwise(x))
+    return bound(s, normalize_uri)

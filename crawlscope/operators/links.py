@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlscope.functions.html_links import resolve_hrefs_udf
+from crawlscope.functions.html_links import rejections_udf, resolve_hrefs_udf
 from crawlscope.functions.urls import authority_host, canonical_url, uri_host
 
 
@@ -55,6 +55,16 @@ def extract_links(pages: DataFrame) -> DataFrame:
     )
 
 
+def link_rejects(pages: DataFrame) -> DataFrame:
+    """(doc_id, src, pos, href, reason) of every a-href that :func:`extract_links` drops.
+
+    ``pos`` counts all of the page's hrefs, kept or dropped.
+    """
+    both = F.arrays_zip(F.col("hrefs").alias("href"), rejections_udf("hrefs").alias("reason"))
+    exploded = pages.select("doc_id", F.col("url").alias("src"), F.posexplode_outer(both).alias("pos", "link"))
+    return exploded.select("doc_id", "src", "pos", "link.href", "link.reason").filter(F.col("reason").isNotNull())
+
+
 def link_weights(links: DataFrame) -> DataFrame:
     """(src, dst, weight): repeated links collapsed into a count, self-links included."""
     return links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight"))

@@ -12,7 +12,7 @@ from crawlscope.operators import graph as G
 from crawlscope.operators import links as L
 from crawlscope.operators.ranking import IndexedGraph, index_graph
 from crawlscope.session import checkpointed
-from crawlscope.sources.crawl import crawl_anchors
+from crawlscope.sources.crawl import crawl_anchors, payload_errors
 from crawlscope.sources.tables import read_table
 from crawlscope.sources.url_dictionary import clean_url_dictionary
 
@@ -42,10 +42,21 @@ class CrawlStages:
         """
         return checkpointed(crawl_anchors(self.crawl))
 
+    @cached_property
+    def payloads(self) -> DataFrame:
+        """(doc_id, error) per crawled doc_id, checkpointed: which pages decode.
+
+        Taken from the anchors where a job has them anyway; else the HTML is only inflated,
+        not parsed.
+        """
+        if "anchors" in vars(self):
+            return self.anchors.select("doc_id", "error")
+        return checkpointed(payload_errors(self.crawl))
+
     @cached_property
     def attached(self) -> DataFrame:
         """(doc_id, url, host, error) for pages that decoded."""
-        ok = self.anchors.filter(F.col("error").isNull()).select("doc_id")
+        ok = self.payloads.filter(F.col("error").isNull()).select("doc_id")
         return L.attach_urls(ok, self.dictionary).select("doc_id", "url", "host", "error")
 
     @cached_property
@@ -60,10 +71,13 @@ class CrawlStages:
     @cached_property
     def links(self) -> DataFrame:
         """Link table (doc_id, src, pos, dst), checkpointed so the HTML scan runs once."""
-        hrefs = self.pages.select("url", "doc_id").join(
-            self.anchors.select("doc_id", "base_href", "hrefs"), "doc_id"
-        )
-        return checkpointed(L.extract_links(hrefs))
+        return checkpointed(L.extract_links(self.page_anchors))
+
+    @cached_property
+    def page_anchors(self) -> DataFrame:
+        """Surviving pages (doc_id, url, base_href, hrefs)."""
+        anchors = self.anchors.select("doc_id", "base_href", "hrefs")  # first, so that the pages use the same scan
+        return self.pages.select("url", "doc_id").join(anchors, "doc_id")
 
     @cached_property
     def weights(self) -> DataFrame:
@@ -73,7 +87,8 @@ class CrawlStages:
     @cached_property
     def nodes(self) -> DataFrame:
         """Graph nodes (url, doc_id, out_degree)."""
-        return G.graph_nodes(self.pages, self.links)
+        links = self.links
+        return G.graph_nodes(self.pages, links)
 
     @cached_property
     def indexed(self) -> IndexedGraph:

@@ -126,6 +126,11 @@ def extract_links(spark: SparkSession, tables: str) -> DataFrame:
     return crawl_stages(spark, tables).links
 
 
+def link_rejects(spark: SparkSession, tables: str) -> DataFrame:
+    """Hrefs dropped while resolving the links of each page, with the reason."""
+    return L.link_rejects(crawl_stages(spark, tables).page_anchors)
+
+
 def frontier(spark: SparkSession, tables: str) -> DataFrame:
     """Link targets the URL dictionary does not know."""
     c = crawl_stages(spark, tables)
@@ -297,6 +302,13 @@ def host_rank(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def host_hits(spark: SparkSession, tables: str) -> DataFrame:
+    """Hub and authority scores of whole sites over cross-host link counts, five rounds from 1.0."""
+    nodes, edges = G.host_graph(L.host_links(crawl_stages(spark, tables).links))
+    g = R.index_graph(nodes, edges)
+    return R.with_urls(g, R.hits(g, 5)).select(F.col("url").alias("host"), "authority", "hub")
+
+
 def pagerank_compat(spark: SparkSession, tables: str) -> DataFrame:
     """PageRank on the earlier graph layout (late-added targets, lost ids), to compare with outputs made under it."""
     c = crawl_stages(spark, tables)

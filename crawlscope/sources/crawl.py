@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlscope.functions.html_links import page_hrefs_udf
-from crawlscope.functions.inflate import inflate_udf
+from crawlscope.functions.inflate import inflate_udf, inflates_udf
 from crawlscope.session import scratch_path, write_new
 
 
@@ -47,6 +47,12 @@ def decode_crawl(crawl: DataFrame) -> DataFrame:
     return pages.withColumn("error", F.when(F.col("html").isNull(), F.lit("bad_payload")))
 
 
+def payload_errors(crawl: DataFrame) -> DataFrame:
+    """(doc_id, error) of every crawled page, one row per doc_id, without reading its HTML."""
+    whole = inflates_udf(payload_bytes(F.col("payload")))
+    return one_fetch_per_page(crawl).select("doc_id", F.when(~whole, F.lit("bad_payload")).alias("error"))
+
+
 def crawl_anchors(crawl: DataFrame) -> DataFrame:
     """(doc_id, base_href, hrefs, error) of every crawled page, one row per doc_id.
 

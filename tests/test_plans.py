@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from crawlscope.functions.urls import canonical_url
 from crawlscope.operators import links as L
 from crawlscope.operators import ranking as R
 from crawlscope.plans import jobs
@@ -79,3 +80,14 @@ def test_results_do_not_depend_on_partitioning(spark, sf):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert few == many
+
+
+def test_canonical_url_computes_each_step_once(spark):
+    text = plan(spark.createDataFrame([("http://a.example/",)], "u string").select(canonical_url("u")))
+    assert text.count("replace(") < 40
+
+
+def test_pages_are_not_parsed_where_no_links_are_needed(spark, sf):
+    c = crawl_stages(spark, sf)
+    c.pages.count()
+    assert "anchors" not in vars(c)
