@@ -4,11 +4,15 @@ Jobs and their arguments:
 
 * ``word-count SOURCE OUT`` - SOURCE is a table folder with corpus_lines, or line
   files, folders or globs separated by commas.
-* ``best-query TABLES OUT [--rejected PATH]``
+* ``best-query SOURCE OUT [--rejected PATH]`` - SOURCE is a table folder with search_log,
+  or text files of ``query TAB url`` lines.
+* ``import-dump CRAWL DICTIONARY OUT`` - text files of ``id TAB payload`` and ``id TAB url``
+  lines to a table folder.
 * ``rank-graph TABLES OUT [--rejected PATH]`` and ``hits-graph TABLES OUT [--rejected PATH]``
 * ``pagerank GRAPH OUT [--rounds 7] [--damping 0.85]``
 * ``hits GRAPH OUT [--rounds 5] [--scale 0.1]``
-* ``rank-report GRAPH OUT`` and ``hits-report GRAPH OUT``
+* ``rank-report GRAPH OUT`` and ``hits-report GRAPH OUT``; with ``--round N``, GRAPH is the
+  output folder of a ``pagerank`` or ``hits`` run, and its round N is reported.
 * ``robots-flags TABLES OUT [--compat]``
 
 TABLES is a folder of Parquet input tables (``<name>.parquet``). Output folders must
@@ -47,8 +51,14 @@ def parser() -> argparse.ArgumentParser:
     ht = job("hits", "graph", "scaled hub and authority rounds over HITS node records")
     ht.add_argument("--rounds", type=int, default=5)
     ht.add_argument("--scale", type=float, default=0.1)
-    job("rank-report", "graph", "top 30 URLs by rank and the graph totals")
-    job("hits-report", "graph", "top 30 URLs by authority and the graph totals")
+    for name, help_text in (
+        ("rank-report", "top 30 URLs by rank and the graph totals"),
+        ("hits-report", "top 30 URLs by authority and the graph totals"),
+    ):
+        job(name, "graph", help_text).add_argument("--round", type=int, help="report on this stored round of a run")
+    dump = jobs.add_parser("import-dump", help="text dumps of crawl and dictionary to a table folder")
+    for name in ("crawl", "dictionary", "out"):
+        dump.add_argument(name)
     job("robots-flags", "tables", "robots flag changes and the new pages snapshot").add_argument(
         "--compat", action="store_true", help="use the earlier suffix-rule and disabled-state rules"
     )
@@ -68,6 +78,11 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         batch.write_pagerank(spark, args.graph, args.out, args.rounds, args.damping)
     elif args.job == "hits":
         batch.write_hits(spark, args.graph, args.out, args.rounds, args.scale)
+    elif args.job == "import-dump":
+        batch.import_dump(spark, args.crawl, args.dictionary, args.out)
+    elif args.job in ("rank-report", "hits-report") and args.round is not None:
+        kind = "pagerank" if args.job == "rank-report" else "hits"
+        batch.write_round_report(spark, args.graph, args.out, kind, args.round)
     elif args.job == "rank-report":
         batch.write_rank_report(spark, args.graph, args.out)
     elif args.job == "hits-report":

@@ -12,7 +12,7 @@ from crawlscope.operators.ranking import read_snapshots
 from crawlscope.plans import batch, jobs
 from crawlscope.session import write_new
 from crawlscope.sources.text import read_tsv
-from tests.conftest import crawl_tables, write_tables
+from tests.conftest import compress, crawl_tables, write_tables
 from tests.test_ranking import PAGES
 
 # Made-up search log lines, including unusable ones.
@@ -167,3 +167,29 @@ def test_pagerank_resumes_a_stopped_run(spark, crawl, tmp_path):
     assert set(got) == set(want)
     for url, rank in want.items():
         assert got[url] == pytest.approx(rank, abs=1e-12)
+
+
+def test_from_text_files_to_the_report_on_a_round(spark, tmp_path):
+    html = {i: page for i, _, page in PAGES if page is not None}
+    (tmp_path / "crawl.txt").write_text("".join(f"{i}\t{compress(h)}\n" for i, h in html.items()) + "x\tbad id\n7\n")
+    (tmp_path / "urls.txt").write_text("".join(f"{i}\t{u}\tmore\n" for i, u, _ in PAGES) + "8\t\n")
+    tables, graph, ranked, report = (str(tmp_path / d) for d in ("tables", "graph", "ranked", "report"))
+    main(["import-dump", str(tmp_path / "crawl.txt"), str(tmp_path / "urls.txt"), tables])
+    assert rows(spark.read.parquet(f"{tables}/rejected"), "line", "error") == [("7", "no_value"), ("8\t", "no_value"), ("x\tbad id", "bad_id")]
+    main(["rank-graph", tables, graph])
+    main(["pagerank", graph, ranked])
+    main(["rank-report", ranked, report, "--round", "3"])
+    want = {r.url: r.rank for r in jobs.rank_snapshots(spark, tables).filter("iteration = 3").collect()}
+    top = read_tsv(spark, f"{report}/top", ["pos", "url", "rank", "doc_id"]).collect()
+    assert {r.url: pytest.approx(float(r.rank)) for r in top} == want
+    with pytest.raises(ValueError, match="damping"):
+        batch.write_pagerank(spark, graph, ranked, damping=0.5)
+
+
+def test_best_query_from_text_logs(spark, tmp_path):
+    for name in ("one", "two"):
+        (tmp_path / f"{name}.txt").write_text("\n".join(LOG_LINES) + "\n")
+    batch.write_best_query(spark, f"{tmp_path}/one.txt,{tmp_path}/two.txt", str(tmp_path / "best"), str(tmp_path / "rejected"))
+    best = rows(read_tsv(spark, str(tmp_path / "best"), ["host", "query", "n"]), "host", "query", "n")
+    assert ("a.example", "shoes", "4") in best and ("b.example", "hats", "2") in best
+    assert spark.read.parquet(str(tmp_path / "rejected")).count() == 6
