@@ -75,6 +75,23 @@ def anchors(html: str) -> tuple[str | None, list[str]]:
     return base, hrefs
 
 
+def text_stretches(html: str) -> list[str]:
+    """The text between each two tags or comments, decoded; scripts and styles have none."""
+    out, at = [], 0
+    while found := _MARKUP.search(html, at):
+        out.append(html[at : found.start()])
+        at = found.end()
+        name = (found[2] or "").lower()
+        if name in _TEXT_END and not found[1]:
+            end = _TEXT_END[name].search(html, at)
+            stop = end.start() if end else len(html)
+            if name not in ("script", "style"):
+                out.append(html[at:stop])
+            at = stop
+    out.append(html[at:])
+    return [unescape(text) for text in out if text and not text.isspace()]
+
+
 def page_hrefs(data: bytes | None) -> dict | None:
     """Inflate one payload and list its anchors; None when the payload is corrupt."""
     if data is None or len(data) == 0:
@@ -213,6 +230,12 @@ def resolve_hrefs_udf(host: pd.Series, base_href: pd.Series, hrefs: pd.Series) -
     )
 
 
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def text_stretches_udf(html: pd.Series) -> pd.Series:
+    """Arrow UDF: the stretches of text of each page; NULL for NULL."""
+    return html.map(lambda page: None if page is None else text_stretches(page))
+
+
 @F.pandas_udf(T.ArrayType(T.StringType()))
 def rejections_udf(hrefs: pd.Series) -> pd.Series:
     """Arrow UDF: for each href of a page, why it cannot be resolved, or NULL."""

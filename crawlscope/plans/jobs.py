@@ -121,6 +121,13 @@ def dedupe_pages(spark: SparkSession, tables: str) -> DataFrame:
     return crawl_stages(spark, tables).pages
 
 
+def page_index(spark: SparkSession, tables: str) -> DataFrame:
+    """Inverted index of the crawl: every word with the pages whose text holds it."""
+    c = crawl_stages(spark, tables)
+    words = T.page_words(decode_crawl(spark, tables).select("doc_id", "html"))
+    return words.join(c.pages.select("doc_id", "url"), "doc_id").select("word", "url", "n")
+
+
 def extract_links(spark: SparkSession, tables: str) -> DataFrame:
     """Link table with absolute, canonical targets."""
     return crawl_stages(spark, tables).links

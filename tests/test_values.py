@@ -3,6 +3,7 @@
 import pandas as pd
 import pytest
 
+from crawlscope.functions.html_links import text_stretches
 from crawlscope.plans import jobs
 from tests.conftest import compress, write_tables
 
@@ -62,6 +63,17 @@ def test_pages(spark, tables):
     assert ("shop.example", 2) in fresh
 
 
+def test_page_index(spark, tables):
+    found = values(jobs.page_index(spark, tables), "word", "url", "n")
+    a, b, p = "http://shop.example/a", "http://shop.example/b", "http://blog.example/p"
+    assert found == sorted([("b", a, 1), ("p", a, 1), ("x", a, 1), ("a", b, 1), ("again", b, 1), ("bad", b, 1), ("call", b, 1), ("a", p, 1)], key=repr)
+
+
+def test_text_between_tags():
+    html = "<title>T &amp; t</title><style>no</style>a<b>b</b> <!-- no -->__ x<script>no</script"
+    assert text_stretches(html) == ["T & t", "a", "b", "__ x"]
+
+
 def test_links(spark, tables):
     a, b, p = "http://shop.example/a", "http://shop.example/b", "http://blog.example/p"
     assert values(jobs.extract_links(spark, tables), "src", "pos", "dst") == [(p, 0, a), (a, 0, b), (a, 1, p), (b, 0, a), (b, 1, a)]
