@@ -8,6 +8,8 @@ Jobs and their arguments:
   or text files of ``query TAB url`` lines.
 * ``import-dump CRAWL DICTIONARY OUT`` - text files of ``id TAB payload`` and ``id TAB url``
   lines to a table folder.
+* ``dump-reports CRAWL DICTIONARY OUT`` - from the same text files to the top 30 of every
+  PageRank and HITS round.
 * ``rank-graph TABLES OUT [--rejected PATH]`` and ``hits-graph TABLES OUT [--rejected PATH]``
 * ``pagerank GRAPH OUT [--rounds 7] [--damping 0.85]``
 * ``hits GRAPH OUT [--rounds 5] [--scale 0.1]``
@@ -56,9 +58,13 @@ def parser() -> argparse.ArgumentParser:
         ("hits-report", "top 30 URLs by authority and the graph totals"),
     ):
         job(name, "graph", help_text).add_argument("--round", type=int, help="report on this stored round of a run")
-    dump = jobs.add_parser("import-dump", help="text dumps of crawl and dictionary to a table folder")
-    for name in ("crawl", "dictionary", "out"):
-        dump.add_argument(name)
+    for name, help_text in (
+        ("import-dump", "text dumps of crawl and dictionary to a table folder"),
+        ("dump-reports", "text dumps of crawl and dictionary to the top 30 of every round"),
+    ):
+        dump = jobs.add_parser(name, help=help_text)
+        for argument in ("crawl", "dictionary", "out"):
+            dump.add_argument(argument)
     job("robots-flags", "tables", "robots flag changes and the new pages snapshot").add_argument(
         "--compat", action="store_true", help="use the earlier suffix-rule and disabled-state rules"
     )
@@ -80,6 +86,8 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         batch.write_hits(spark, args.graph, args.out, args.rounds, args.scale)
     elif args.job == "import-dump":
         batch.import_dump(spark, args.crawl, args.dictionary, args.out)
+    elif args.job == "dump-reports":
+        batch.write_dump_reports(spark, args.crawl, args.dictionary, args.out)
     elif args.job in ("rank-report", "hits-report") and args.round is not None:
         kind = "pagerank" if args.job == "rank-report" else "hits"
         batch.write_round_report(spark, args.graph, args.out, kind, args.round)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlscope.functions.urls import canonical_url, decoded_path
+from crawlscope.operators.robots import host_rule_lists, rule_matches
 
 
 def host_query_counts(log: DataFrame) -> DataFrame:
@@ -66,6 +67,28 @@ def best_query_per_page(log: DataFrame) -> DataFrame:
     return best_by_count(counts, "url")
 
 
+def landing_pages(log: DataFrame, rules: DataFrame) -> DataFrame:
+    """(url, searches, query, disallowed) per canonical URL that searches lead to.
+
+    query is the most frequent one, the greatest on ties. disallowed tells whether a rule of
+    the host, as the log spells it, matches the path of any of the searches.
+    """
+    path = F.coalesce(decoded_path("url"), F.lit(""))
+    visits = canonical_landings(log.withColumn("path", path)).groupBy("url", "host", "path", "query").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    blocked = F.exists("rules", lambda rule: rule_matches(F.col("path"), rule))
+    judged = visits.join(host_rule_lists(rules), "host", "left").withColumn(
+        "disallowed", F.coalesce(blocked, F.lit(False))
+    )
+    per_query = judged.groupBy("url", "query").agg(F.sum("n").alias("n"), F.max("disallowed").alias("disallowed"))
+    return per_query.groupBy("url").agg(
+        F.sum("n").alias("searches"),
+        F.max(F.struct("n", "query"))["query"].alias("query"),
+        F.max("disallowed").alias("disallowed"),
+    )
+
+
 def hourly_host_traffic(log: DataFrame) -> DataFrame:
     """(host, hour, n, queries): traffic per host and UTC hour of logged_at."""
     return (

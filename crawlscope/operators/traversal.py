@@ -1,4 +1,4 @@
-"""Traversals of the indexed link graph: hop distances and weakly connected components.
+"""Traversals of the indexed link graph: hop distances, weakly connected components, and the bow tie.
 
 Both iterate with joins and aggregates over the pre-partitioned edges, and every round
 is written out so the lineage never grows.
@@ -18,19 +18,17 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def link_hops(graph: IndexedGraph, start_url: str) -> DataFrame:
-    """(vid, hops): least number of links from ``start_url`` to every reachable vertex.
+def levels_from(edges: DataFrame, start: DataFrame) -> DataFrame:
+    """(vid, hops): least number of ``edges`` (src, dst) from any vertex of ``start`` (vid).
 
     Breadth-first: a round expands only the newest level and keeps targets not yet
     reached, so each edge is followed at most once over the whole run. Each level is
     written once as its own ``hops=k`` folder; the reached set is read back from all of
     them, so nothing already reached is rewritten.
     """
-    spark = graph.vertices.sparkSession
+    spark = edges.sparkSession
     levels = f"{scratch_path(spark, 'hops')}/levels"
-    start = graph.vertices.filter(F.col("url") == start_url).select("vid")
-    front = _write(start, f"{levels}/hops=0")
-    edges = graph.edges.select("src", "dst")
+    front = _write(start.select("vid"), f"{levels}/hops=0")
     k = 0
     while not front.isEmpty():
         k += 1
@@ -45,6 +43,12 @@ def link_hops(graph: IndexedGraph, start_url: str) -> DataFrame:
     return spark.read.parquet(levels).select("vid", F.col("hops").cast("int").alias("hops"))
 
 
+def link_hops(graph: IndexedGraph, start_url: str) -> DataFrame:
+    """(vid, hops): least number of links from ``start_url`` to every reachable vertex."""
+    start = graph.vertices.filter(F.col("url") == start_url)
+    return levels_from(graph.edges.select("src", "dst"), start)
+
+
 def _undirected(pairs: DataFrame) -> DataFrame:
     """Distinct undirected edges (u, v) with u < v from (a, b) pairs; self-links dropped."""
     return (
@@ -106,3 +110,87 @@ def link_components(graph: IndexedGraph) -> DataFrame:
         "vid", F.coalesce("component", "vid").alias("component")
     )
     return _write(labels, f"{store}/labels")
+
+
+def _reversed(edges: DataFrame) -> DataFrame:
+    return edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+
+
+def _greatest_sources(edges: DataFrame, turn: int) -> DataFrame:
+    """(vid, own, colour): each vertex with its number of this turn and the greatest that reaches it.
+
+    The numbers are hashes of the vertex and the turn, which differ between vertices, so each
+    turn looks at the graph in a new random order. Only vertices whose colour has just changed
+    pass it on.
+    """
+    store = scratch_path(edges.sparkSession, "colours")
+    own = F.xxhash64(F.lit(turn), "vid")
+    vids = edges.select(F.col("src").alias("vid")).union(edges.select("dst")).distinct()
+    state = _write(vids.select("vid", own.alias("own"), own.alias("colour"), F.lit(True).alias("changed")), f"{store}/0")
+    k = 0
+    while not state.filter("changed").isEmpty():
+        k += 1
+        senders = state.filter("changed").select(F.col("vid").alias("src"), "colour")
+        offers = edges.join(senders, "src").groupBy(F.col("dst").alias("vid")).agg(F.max("colour").alias("offer"))
+        better = F.coalesce(F.col("offer") > F.col("colour"), F.lit(False))
+        state = _write(
+            state.join(offers, "vid", "left").select(
+                "vid", "own", F.greatest("colour", "offer").alias("colour"), better.alias("changed")
+            ),
+            f"{store}/{k}",
+        )
+    return state.select("vid", "own", "colour")
+
+
+def largest_strong_group(graph: IndexedGraph) -> DataFrame:
+    """(vid): the most vertices that all reach each other; of equal groups, the one with the smallest URL.
+
+    Each turn colours every vertex with the greatest number that reaches it. The vertices of
+    one colour that lead back to the owner of that number form a strong group (Orzan, "On
+    Distributed Verification and Verified Distribution", 2004), and no group spans two colours.
+    Groups found are taken out, and so are colours with fewer vertices left than the largest
+    group so far, as it cannot be beaten there. As the numbers are random, few turns are needed.
+    """
+    spark = graph.vertices.sparkSession
+    store = scratch_path(spark, "strong-groups")
+    core = graph.vertices.agg(F.min("vid").alias("vid")).filter("vid is not null")
+    size, least = 1, None
+    edges = _write(graph.edges.filter("src <> dst").select("src", "dst"), f"{store}/edges=0")
+    turn = 0
+    while True:
+        turn += 1
+        # A vertex without links in both directions is a group by itself.
+        edges = edges.join(edges.select(F.col("dst").alias("src")).distinct(), "src", "left_semi").join(
+            edges.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi"
+        )
+        edges = _write(edges.select("src", "dst"), f"{store}/trimmed={turn}")
+        if edges.isEmpty():
+            return core
+        colours = _greatest_sources(edges, turn)
+        ends = colours.select("vid", "colour")
+        inside = edges.join(ends.toDF("src", "colour"), "src").join(ends.toDF("dst", "colour"), ["dst", "colour"])
+        inside = _write(inside.select("src", "dst", "colour"), f"{store}/inside={turn}")
+        back = levels_from(_reversed(inside), colours.filter("own = colour"))
+        members = _write(ends.join(back, "vid").select("vid", "colour"), f"{store}/members={turn}")
+        groups = members.groupBy("colour").agg(F.count(F.lit(1)).alias("n"), F.min("vid").alias("least"))
+        top = groups.orderBy(F.desc("n"), "least").first()
+        if top.n > size or (top.n == size and least is not None and top.least < least):
+            size, least = top.n, top.least
+            core = members.filter(F.col("colour") == top.colour).select("vid")
+        left = ends.join(members.select("vid"), "vid", "left_anti")
+        open_colours = left.groupBy("colour").count().filter(F.col("count") >= size).select("colour")
+        left = left.join(open_colours, "colour", "left_semi").select("vid")
+        edges = inside.join(left.toDF("src"), "src", "left_semi").join(left.toDF("dst"), "dst", "left_semi")
+
+
+def bow_tie(graph: IndexedGraph) -> DataFrame:
+    """(vid, part): ``core`` for the largest strong group, ``in`` for vertices that lead into it,
+    ``out`` for those that it leads to, ``other`` for the rest."""
+    core = largest_strong_group(graph)
+    edges = graph.edges.select("src", "dst")
+    after = levels_from(edges, core).select("vid", (F.col("hops") == 0).alias("core"))
+    before = levels_from(_reversed(edges), core).select("vid", F.lit(True).alias("before"))
+    part = (
+        F.when(F.col("core"), "core").when(F.col("before"), "in").when(F.col("core").isNotNull(), "out").otherwise("other")
+    )
+    return graph.vertices.select("vid").join(after, "vid", "left").join(before, "vid", "left").select("vid", part.alias("part"))

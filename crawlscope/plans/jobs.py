@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlscope.operators import crawl_queue as CQ
 from crawlscope.operators import graph as G
 from crawlscope.operators import links as L
 from crawlscope.operators import querylog as Q
@@ -17,9 +18,10 @@ from crawlscope.operators import ranking as R
 from crawlscope.operators import robots as RB
 from crawlscope.operators import text as T
 from crawlscope.operators import traversal as TR
+from crawlscope.operators.answers import answers
 from crawlscope.operators.quality import rejected_rows as union_rejected
 from crawlscope.functions.urls import authority_host
-from crawlscope.plans.crawl import crawl_stages
+from crawlscope.plans.crawl import CrawlStages, crawl_stages
 from crawlscope.session import scratch_path
 from crawlscope.sources import graph_records as GR
 from crawlscope.sources.crawl import decode_crawl as decode_crawl_table
@@ -121,11 +123,41 @@ def dedupe_pages(spark: SparkSession, tables: str) -> DataFrame:
     return crawl_stages(spark, tables).pages
 
 
+def _page_index(c: CrawlStages) -> DataFrame:
+    words = T.page_words(decode_crawl_table(c.crawl).select("doc_id", "html"))
+    return words.join(c.pages.select("doc_id", "url"), "doc_id").select("word", "url", "n")
+
+
 def page_index(spark: SparkSession, tables: str) -> DataFrame:
     """Inverted index of the crawl: every word with the pages whose text holds it."""
+    return _page_index(crawl_stages(spark, tables))
+
+
+def _url_ranks(c: CrawlStages) -> DataFrame:
+    """(url, rank, doc_id) after seven PageRank rounds."""
+    return R.with_urls(c.indexed, R.pagerank(c.indexed, 7), "doc_id").select("url", "rank", "doc_id")
+
+
+def answer_queries(spark: SparkSession, tables: str) -> DataFrame:
+    """Each logged query with the thirty most important crawled pages that hold all its words."""
     c = crawl_stages(spark, tables)
-    words = T.page_words(decode_crawl(spark, tables).select("doc_id", "html"))
-    return words.join(c.pages.select("doc_id", "url"), "doc_id").select("word", "url", "n")
+    ranks = _url_ranks(c)  # first, so that the index takes the pages from the same scan
+    return answers(_accepted(spark, tables, "query").select("query"), _page_index(c), ranks, 30)
+
+
+def crawl_queue(spark: SparkSession, tables: str) -> DataFrame:
+    """What to fetch next: known, uncrawled URLs that robots rules allow, the best of each host first."""
+    c = crawl_stages(spark, tables)
+    return CQ.crawl_queue(c.dictionary, _url_ranks(c), site_rules(spark, tables))
+
+
+def landing_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per landing page of the search log: searches, best query, whether it is crawled or disallowed, and its rank."""
+    landings = Q.landing_pages(_accepted(spark, tables, "host", "url", "query"), site_rules(spark, tables))
+    crawled = F.coalesce(F.col("doc_id") >= 0, F.lit(False))
+    return landings.join(_url_ranks(crawl_stages(spark, tables)), "url", "left").select(
+        "url", "searches", "query", crawled.alias("crawled"), "rank", "disallowed"
+    )
 
 
 def extract_links(spark: SparkSession, tables: str) -> DataFrame:
@@ -392,6 +424,12 @@ def link_components(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def link_bow_tie(spark: SparkSession, tables: str) -> DataFrame:
+    """Which URLs form the strongly connected core of the web, lead into it, follow from it, or neither."""
+    g = crawl_stages(spark, tables).indexed
+    return R.with_urls(g, TR.bow_tie(g)).select("url", "part")
+
+
 # ---------------------------------------------------------------------- robots
 
 

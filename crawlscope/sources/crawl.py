@@ -22,7 +22,7 @@ def payload_bytes(payload: Column) -> Column:
 
 
 def one_fetch_per_page(crawl: DataFrame) -> DataFrame:
-    """(doc_id, payload) of the latest fetch of each doc_id; of equally late ones, the greatest payload.
+    """(doc_id, payload) of the latest fetch of each doc_id that can be decoded; of equally late ones, the greatest payload.
 
     Few ids are fetched or delivered more than once. They are found by ids alone, and only
     their rows are shuffled: the planner knows the size of the stored list and sends it to
@@ -32,8 +32,9 @@ def one_fetch_per_page(crawl: DataFrame) -> DataFrame:
     path = scratch_path(spark, "fetched-again")
     write_new(crawl.groupBy("doc_id").count().filter("count > 1").select("doc_id"), path)
     again = spark.read.parquet(path)
-    order = F.struct(*(c for c in ("fetched_at", "payload") if c in crawl.columns))
-    latest = crawl.join(again, "doc_id", "left_semi").groupBy("doc_id").agg(F.max_by("payload", order).alias("payload"))
+    order = F.struct("whole", *(c for c in ("fetched_at", "payload") if c in crawl.columns))
+    repeated = crawl.join(again, "doc_id", "left_semi").withColumn("whole", inflates_udf(payload_bytes(F.col("payload"))))
+    latest = repeated.groupBy("doc_id").agg(F.max_by("payload", order).alias("payload"))
     return crawl.join(again, "doc_id", "left_anti").select("doc_id", "payload").unionByName(latest)
 
 

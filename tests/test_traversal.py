@@ -101,3 +101,32 @@ def _component_urls(g):
     labels = TR.link_components(g)
     names = g.vertices.select(F.col("vid").alias("component"), F.col("url").alias("name"))
     return R.with_urls(g, labels).join(names, "component").select("url", F.col("name").alias("component")).collect()
+
+
+def brute_bow_tie(urls, edges):
+    reach = {u: set(bfs(edges, u)) for u in urls}
+    groups = {frozenset(v for v in reach[u] if u in reach[v]) for u in urls}
+    core = min(groups, key=lambda g: (-len(g), min(g)))
+    one = next(iter(core))
+    part = lambda u: "core" if u in core else "in" if one in reach[u] else "out" if u in reach[one] else "other"
+    return {u: part(u) for u in urls}
+
+
+def test_bow_tie_of_random_graphs(spark):
+    for seed, links in ((1, 14), (2, 26), (3, 34)):
+        r = random.Random(seed)
+        urls = [f"http://n.example/{i:02d}" for i in range(24)]
+        edges = [(r.choice(urls), r.choice(urls)) for _ in range(links)]
+        g = make_graph(spark, urls, edges)
+        got = {x.url: x.part for x in R.with_urls(g, TR.bow_tie(g)).collect()}
+        assert got == brute_bow_tie(urls, edges), seed
+
+
+def test_bow_tie_takes_the_smaller_url_of_equal_cores(spark):
+    a, b, c, d, e = (f"http://{x}.example/" for x in "abcde")
+    g = make_graph(spark, [a, b, c, d, e], [(d, e), (e, d), (b, c), (c, b), (c, d), (a, a)])
+    got = {x.url: x.part for x in R.with_urls(g, TR.bow_tie(g)).collect()}
+    assert got == {a: "other", b: "core", c: "core", d: "out", e: "out"}
+    lines = make_graph(spark, [a, b, c], [(b, a), (a, c)])
+    assert {x.url: x.part for x in R.with_urls(lines, TR.bow_tie(lines)).collect()} == {a: "core", b: "in", c: "out"}
+    assert TR.bow_tie(make_graph(spark, [a], [(a, a)])).count() == 1
