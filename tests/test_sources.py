@@ -8,6 +8,7 @@ from crawlscope.functions.urls import canonical_url
 from crawlscope.sources import graph_records as GR
 from crawlscope.sources.crawl import decode_crawl, one_fetch_per_page
 from crawlscope.sources.wide_table import pages_view
+from tests.conftest import compress
 
 CANONICAL = [
     ("https://www.a.com/", "http://a.com"),
@@ -121,3 +122,10 @@ def test_records_with_line_breaks_and_backslashes(spark, tmp_path):
     GR.write_rank_graph(graph, f"{tmp_path}/g")
     assert sorted(GR.read_rank_graph(spark, f"{tmp_path}/g").collect()) == sorted(graph.collect())
     assert any(r.value.startswith("url:=http://a.example/plain <<sep>> ") for r in spark.read.text(f"{tmp_path}/g").collect())
+
+
+def test_damaged_later_fetch_does_not_hide_a_page(spark):
+    # The payloads starting with "zz" are made up to be damaged.
+    rows = [(1, 1, compress("good")), (1, 2, "zz!!"), (2, 1, "zz!!"), (2, 2, "zz??")]
+    crawl = spark.createDataFrame(rows, "doc_id long, fetched_at int, payload string")
+    assert {r.doc_id: (r.html, r.error) for r in decode_crawl(crawl).collect()} == {1: ("good", None), 2: (None, "bad_payload")}
