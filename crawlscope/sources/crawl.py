@@ -22,20 +22,25 @@ def payload_bytes(payload: Column) -> Column:
 
 
 def one_fetch_per_page(crawl: DataFrame) -> DataFrame:
-    """(doc_id, payload) of the latest fetch of each doc_id that can be decoded; of equally late ones, the greatest payload.
+    """(doc_id, payload) of the latest fetch of each doc_id that can be decoded; of equally late ones, the greatest payload."""
+    return latest_fetches(crawl, inflates_udf(payload_bytes(F.col("payload"))), ["payload"])
+
+
+def latest_fetches(fetches: DataFrame, whole: Column, kept: list[str]) -> DataFrame:
+    """doc_id and the ``kept`` columns of one fetch per doc_id, chosen by ``whole``, then time, then payload.
 
     Few ids are fetched or delivered more than once. They are found by ids alone, and only
     their rows are shuffled: the planner knows the size of the stored list and sends it to
     the payloads as long as it is small.
     """
-    spark = crawl.sparkSession
+    spark = fetches.sparkSession
     path = scratch_path(spark, "fetched-again")
-    write_new(crawl.groupBy("doc_id").count().filter("count > 1").select("doc_id"), path)
+    write_new(fetches.groupBy("doc_id").count().filter("count > 1").select("doc_id"), path)
     again = spark.read.parquet(path)
-    order = F.struct("whole", *(c for c in ("fetched_at", "payload") if c in crawl.columns))
-    repeated = crawl.join(again, "doc_id", "left_semi").withColumn("whole", inflates_udf(payload_bytes(F.col("payload"))))
-    latest = repeated.groupBy("doc_id").agg(F.max_by("payload", order).alias("payload"))
-    return crawl.join(again, "doc_id", "left_anti").select("doc_id", "payload").unionByName(latest)
+    order = F.struct("whole", *(c for c in ("fetched_at", "payload") if c in fetches.columns))
+    repeated = fetches.join(again, "doc_id", "left_semi").withColumn("whole", whole)
+    latest = repeated.groupBy("doc_id").agg(F.max_by(F.struct(*kept), order).alias("latest"))
+    return fetches.join(again, "doc_id", "left_anti").select("doc_id", *kept).unionByName(latest.select("doc_id", "latest.*"))
 
 
 def decode_crawl(crawl: DataFrame) -> DataFrame:
