@@ -2,7 +2,8 @@
 
 This is multiple-instance learning: a document is a bag of sentences and is toxic if any of
 them is. Every sentence gets a probability from its words, and the document's score joins
-them by noisy-or, ``1 - prod(1 - p)``. Fitting that score to the document labels teaches the
+them by noisy-or, ``1 - prod(1 - p)``. A sentence without any telling word has
+probability 0, so that no text turns toxic by its length. Fitting that score to the document labels teaches the
 model which sentences offend, although no sentence has a label.
 """
 
@@ -62,14 +63,20 @@ def _sentences(texts: list[bytes], size: int) -> _Sentences:
 
 @dataclass
 class ToxicityModel:
-    """Weights of hashed word features and the bias of a sentence."""
+    """Weights of hashed word features and the bias of a sentence with any weighted feature."""
 
     weights: np.ndarray
     bias: float
+    otherwise: float = 0.0
+    """Score of a sentence without weighted features."""
 
     def sentence_scores(self, found: _Sentences) -> np.ndarray:
-        logits = np.bincount(found.sentence, self.weights[found.features].sum(axis=1), minlength=len(found.doc))
-        return 1 / (1 + np.exp(-np.clip(logits + self.bias, -30, 30)))
+        weights = self.weights[found.features]
+        logits = np.bincount(found.sentence, weights.sum(axis=1), minlength=len(found.doc))
+        scores = np.full(len(found.doc), self.otherwise)
+        told = np.unique(found.sentence[weights.any(axis=1)])
+        scores[told] = 1 / (1 + np.exp(-np.clip(logits[told] + self.bias, -30, 30)))
+        return scores
 
 
 def fit_toxicity(texts: list[bytes], labels: np.ndarray, size: int = 1 << 18, steps: int = 150) -> ToxicityModel:
@@ -81,7 +88,7 @@ def fit_toxicity(texts: list[bytes], labels: np.ndarray, size: int = 1 << 18, st
     """
     if not len(labels) or labels.min() == labels.max():
         share = float(labels.mean()) if len(labels) else 0.0
-        return ToxicityModel(np.zeros(size, np.float32), 30.0 if share else -30.0)
+        return ToxicityModel(np.zeros(size, np.float32), 0.0, otherwise=share)
     found = _sentences(texts, size)
     toxic, all_texts = labels.sum(), len(labels)
     seen, seen_toxic = np.zeros(size), np.zeros(size)
@@ -97,15 +104,17 @@ def fit_toxicity(texts: list[bytes], labels: np.ndarray, size: int = 1 << 18, st
     column[known] = np.arange(len(known))
     slots = column[found.features]
     word, kind = np.nonzero(slots >= 0)
-    slot, sentence = slots[word, kind], found.sentence[word]
+    slot = slots[word, kind]
+    told, sentence = np.unique(found.sentence[word], return_inverse=True)  # the others have probability 0
+    doc = found.doc[told]
     weights, bias = np.zeros(len(known)), np.array([-5.0])
 
     def gradients(_):
-        logits = np.bincount(sentence, weights[slot], minlength=len(found.doc)) + bias[0]
+        logits = np.bincount(sentence, weights[slot], minlength=len(doc)) + bias[0]
         p = 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
-        clean = np.exp(np.bincount(found.doc, np.log1p(-np.minimum(p, 1 - 1e-12)), minlength=len(labels)))
+        clean = np.exp(np.bincount(doc, np.log1p(-np.minimum(p, 1 - 1e-12)), minlength=len(labels)))
         pull = np.where(labels > 0, -clean / np.maximum(1 - clean, 1e-9), 1.0)
-        g = pull[found.doc] * p / len(labels)
+        g = pull[doc] * p / len(labels)
         return [np.bincount(slot, g[sentence], minlength=len(weights)), np.array([g.sum()])]
 
     descend([weights, bias], gradients, steps, 0.1)
@@ -118,7 +127,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, offending: float = 0.5
     """(doc_id, score, toxic_sentences) of every whole text of ``docs`` (doc_id, text).
 
     ``toxic_sentences`` lists the sentences whose own score reaches ``offending``, in text
-    order. A null or empty text has no sentence and scores 0. Rows are neither dropped nor
+    order. The score joins these by noisy-or; a text without any scores as its worst sentence,
+    as many faint doubts in a long text prove nothing. A null or empty text has no sentence and scores 0. Rows are neither dropped nor
     merged, whatever their doc_id; other columns are ignored.
     """
 
@@ -129,7 +139,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, offending: float = 0.5
                 found = _sentences(texts[part], len(model.weights))
                 p = model.sentence_scores(found)
                 n = part.stop - part.start
-                score = -np.expm1(np.bincount(found.doc, np.log1p(-np.minimum(p, 1 - 1e-12)), minlength=n))
+                score = np.zeros(n)
+                np.maximum.at(score, found.doc, p)
+                sure = np.where(p >= offending, np.minimum(p, 1 - 1e-12), 0)
+                score = np.maximum(score, -np.expm1(np.bincount(found.doc, np.log1p(-sure), minlength=n)))
                 joined = b"\n".join(texts[part]) + b"\n"
                 named: list[list[str]] = [[] for _ in range(n)]
                 for k in np.flatnonzero(p >= offending):

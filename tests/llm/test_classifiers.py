@@ -47,6 +47,32 @@ def test_offending_sentences_are_found_from_document_labels(spark):
     assert all(by_id[k].score < 0.5 and not by_id[k].toxic_sentences for k in (2, 3, 4, None))
 
 
+def test_length_alone_does_not_make_a_text_toxic(spark):
+    """Made-up texts: "awful" offends, while "bleak" is only more common in toxic texts."""
+    rng = np.random.default_rng(2)
+    texts, labels = [], []
+    for k in range(2000):
+        toxic = k % 4 == 0
+        sentences = [" ".join(rng.choice(["ab", "cd", "ef", "gh"], 5)) for _ in range(4)]
+        sentences[0] += " awful" * toxic
+        sentences[1] += " bleak" * (rng.random() < (0.3 if toxic else 0.1))
+        texts.append(". ".join(sentences).encode())
+        labels.append(float(toxic))
+    model = fit_toxicity(texts, np.array(labels))
+    plain, bleak, one = "Ab cd ef. " * 50_000, "Ab bleak cd. " * 50_000, "Ab cd ef. " * 25_000
+    rows = [(1, plain), (2, bleak), (3, one + "Awful ab. " + one)]
+    got = {r.doc_id: r for r in score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
+    assert got[1].score == 0 and got[2].score < 0.5 and got[3].score > 0.5
+    assert [got[k].toxic_sentences for k in (1, 2, 3)] == [[], [], ["Awful ab."]]
+
+
+def test_labels_of_one_kind_hold_for_every_text_with_words(spark):
+    docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
+    for kind in (0, 1):
+        labels = spark.createDataFrame([(1, kind)], "doc_id long, toxic int")
+        assert {r.doc_id: round(r.score, 6) for r in toxicity(docs, labels).collect()} == {1: kind, 2: 0}
+
+
 def test_without_labels_or_rows(spark):
     docs = spark.createDataFrame([(1, "some text", 0.5), (2, None, 0.5)], "doc_id long, text string, score double")
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
