@@ -113,13 +113,13 @@ def host_links(links: DataFrame) -> DataFrame:
 def crawl_freshness(crawl: DataFrame, dictionary: DataFrame) -> DataFrame:
     """(host, pages, first_fetch, last_fetch) over crawl rows whose id has a URL with a host.
 
-    The crawl is deduplicated by doc_id and the dictionary has one URL per id, so each
-    joined row is a distinct page and a plain count gives the distinct pages.
+    All fetches of a doc_id are gathered into one row first and the dictionary has one URL
+    per id, so each joined row is a distinct page and a plain count gives the distinct pages.
     """
-    fetched = crawl.select("doc_id", "fetched_at").dropDuplicates(["doc_id"])
+    fetched = crawl.groupBy("doc_id").agg(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
     hosted = fetched.join(dictionary, "doc_id").withColumn("host", uri_host("url"))
     return hosted.filter(F.col("host").isNotNull()).groupBy("host").agg(
         F.count(F.lit(1)).alias("pages"),
-        F.min("fetched_at").alias("first_fetch"),
-        F.max("fetched_at").alias("last_fetch"),
+        F.min("first").alias("first_fetch"),
+        F.max("last").alias("last_fetch"),
     )

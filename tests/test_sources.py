@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from crawlscope.functions.html_links import anchors, resolve
 from crawlscope.functions.urls import canonical_url
 from crawlscope.sources import graph_records as GR
+from crawlscope.operators.links import crawl_freshness
 from crawlscope.sources.crawl import decode_crawl, one_fetch_per_page
 from crawlscope.sources.wide_table import pages_view
 from tests.conftest import compress
@@ -116,6 +117,13 @@ def test_latest_fetch_counts(spark):
     assert sorted(map(tuple, one_fetch_per_page(crawl).collect())) == [(1, "c"), (2, "e")]
 
 
+def test_freshness_counts_every_fetch(spark):
+    rows = [(1, 5), (1, 1), (1, 9), (2, 4)]
+    dictionary = spark.createDataFrame([(1, "http://a.example/1"), (2, "http://a.example/2")], "doc_id long, url string")
+    found = crawl_freshness(spark.createDataFrame(rows, "doc_id long, fetched_at long"), dictionary)
+    assert [tuple(r) for r in found.collect()] == [("a.example", 2, 1, 9)]
+
+
 def test_records_with_line_breaks_and_backslashes(spark, tmp_path):
     odd = ["http://a.example/x\ny", "http://a.example/\\n\r", "http://a.example/\\\\", "http://a.example/plain"]
     graph = spark.createDataFrame([(u, 1.0, 1, False, odd) for u in odd], "url string, rank double, doc_id long, is_leaf boolean, links array<string>")
