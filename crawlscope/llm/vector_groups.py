@@ -58,10 +58,6 @@ class MultiIndex:
     right: np.ndarray
     visits: int = 1
 
-    @property
-    def width(self) -> int:
-        return self.left.shape[1] + self.right.shape[1]
-
     def nearest_cells(self, points: np.ndarray) -> np.ndarray:
         """The ``visits`` nearest cells of each point, nearest first.
 
@@ -92,26 +88,30 @@ def fit_index(sample: np.ndarray, codewords: int, similarity: float, recall: flo
     return index
 
 
-def _cells(rows: DataFrame, index: MultiIndex) -> DataFrame:
-    """(node, copies, vector, cells) of all vectors that fit the index; the first cell is home."""
+def _cells(rows: DataFrame, indexes: dict[int, MultiIndex]) -> DataFrame:
+    """(node, copies, vector, cells) of all usable vectors; the first cell is home.
+
+    Cell numbers start with the vectors' length. A length without an index has one cell.
+    """
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, matrix in matrices(batch["embedding"]):
                 some = np.abs(matrix).max(axis=1) > 0
-                if matrix.shape[1] == index.width and some.any():
+                if some.any():
                     at, units = at[some], _units(matrix[some])
-                    cells = index.nearest_cells(units)
+                    length = units.shape[1]
+                    cells = indexes[length].nearest_cells(units) if length in indexes else np.zeros((len(units), 1), np.int64)
                     yield pa.RecordBatch.from_arrays(
                         [
                             *(batch[c].take(pa.array(at)) for c in ("node", "copies")),
                             pa.array([u.tobytes() for u in units], pa.binary()),
-                            pa.array(list(cells.astype(np.int32)), pa.list_(pa.int32())),
+                            pa.array(list(cells + (length << 32)), pa.list_(pa.int64())),
                         ],
                         ["node", "copies", "vector", "cells"],
                     )
 
-    return rows.mapInArrow(place, "node long, copies long, vector binary, cells array<int>")
+    return rows.mapInArrow(place, "node long, copies long, vector binary, cells array<long>")
 
 
 def _compare(similarity: float):
@@ -162,27 +162,26 @@ def vector_groups(
     ``n_links`` counts the other vectors linked directly, ``component_id`` is the smallest
     vec_id reachable over links, its own included, and ``kept`` marks the vector of that id.
     Every link reported is exact; the index finds at least ``recall`` of the links that are
-    just similar enough and more of the closer ones. Codebooks are fitted on about
-    ``sample_rows`` vectors, all vectors are indexed, and cells hold about ``cell_rows``.
+    just similar enough and more of the closer ones. Vectors are compared with those of their
+    own length. Each length has codebooks of its own, fitted on about ``sample_rows`` vectors,
+    unless one cell holds them all; cells hold about ``cell_rows``.
 
-    Vectors that are null, zero or hold null or non-finite components link with nothing, and
-    neither do vectors of another length than most. Equal vectors are gathered first and
+    Vectors that are null, zero or hold null or non-finite components link with nothing. Equal vectors are gathered first and
     counted, so copies never form pairs. Rows with a null vec_id are returned without a
     component; repeated rows count as copies of each other.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     usable = rows.filter("vec_id is not null and embedding is not null")
     distinct = checkpointed(usable.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies")))
-    total = distinct.count()
-    width = (1 << 31) * sample_rows // max(sample_rows, total)  # a range of hashes for about that many rows
-    sample = distinct.filter(F.pmod(F.xxhash64("node"), F.lit(1 << 31)) < width).toArrow().sort_by("node")
-    found = [m[np.abs(m).max(axis=1) > 0] for _, m in matrices(sample["embedding"])]
-    found = [m for m in found if len(m)]
-    if not found:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.col("vec_id").isNotNull().alias("kept"))
-    codewords = max(2, round((total / cell_rows) ** 0.5))
-    index = fit_index(_units(max(found, key=len)), codewords, similarity, recall)
-    placed = checkpointed(_cells(distinct, index))
+    indexes = {}
+    for length, total in distinct.groupBy(F.size("embedding")).count().filter(F.col("count") > cell_rows).collect():
+        width = (1 << 31) * sample_rows // max(sample_rows, total)  # a range of hashes for about that many rows
+        drawn = (F.size("embedding") == length) & (F.pmod(F.xxhash64("node"), F.lit(1 << 31)) < width)
+        for _, sample in matrices(distinct.filter(drawn).toArrow().sort_by("node")["embedding"]):
+            if len(sample := sample[np.abs(sample).max(axis=1) > 0]):
+                codewords = max(2, round((total / cell_rows) ** 0.5))
+                indexes[length] = fit_index(_units(sample), codewords, similarity, recall)
+    placed = checkpointed(_cells(distinct, indexes))
 
     visits = placed.select("node", "copies", "vector", F.col("cells")[0].alias("home"), F.explode("cells").alias("cell"))
     # Aliases keep the two sides apart, as both come from one table.

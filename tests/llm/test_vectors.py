@@ -76,6 +76,15 @@ def test_all_cells_visited_gives_exact_groups(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in got} == slow_groups(rows, 0.95)
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    short = [(i + 1, v, s) for i, v, s in made_up_vectors(300, seed=5, width=6)]
+    few = [(50_001, [1.0, 2.0], 1), (50_002, [1.0, 2.0], 1), (50_003, [2.0, 4.1], 1), (50_004, [-1.0, 2.0], 1)]
+    parts = [made_up_vectors(500), short, few]
+    got = vector_groups(spark.createDataFrame(sum(parts, []), SCHEMA), recall=1.0, cell_rows=100, part_rows=50).collect()
+    expected = {k: v for part in parts for k, v in slow_groups(part, 0.95).items()}
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == expected
+
+
 def test_vector_groups_without_usable_vectors(spark):
     assert vector_groups(spark.createDataFrame([], SCHEMA)).count() == 0
     assert {r.n_links for r in vector_groups(spark.createDataFrame(ODD[:-1], SCHEMA)).collect()} == {0}
