@@ -14,28 +14,31 @@ from crawlscope.llm.bpe import encoded, read_vocabulary
 from crawlscope.llm.jobs import GOOD, MIX_LEVELS, MIX_WEIGHTS, held_out, vocabulary_path
 from crawlscope.llm.mixing import mix_sources
 from crawlscope.llm.passages import remove_repeated_passages
-from crawlscope.llm.quality import score_quality, train_quality
+from crawlscope.llm.quality import quality_score, train_quality
 from crawlscope.llm.simhash import simhash_groups
 from crawlscope.llm.stored import stored
 from crawlscope.sources.tables import read_table
 
 
-def _without(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
-    """``docs`` without the ids in ``dropped``; the texts move only if the ids are many."""
-    return docs.join(stored(dropped.select("doc_id").distinct(), name), "doc_id", "left_anti").select(*docs.columns)
-
-
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     labels = read_table(spark, tables_dir, "labels").filter(~held_out(F.col("doc_id")))
-    scores = score_quality(docs, train_quality(docs, labels))
-    return _without(docs, scores.filter(F.col("score") < GOOD), "low-quality")
+    return docs.filter(quality_score(F.col("text"), train_quality(docs, labels)) >= GOOD)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    groups = simhash_groups(docs, shingle=3, max_bits=2)
-    return _without(docs, groups.filter("doc_id <> component_id"), "near-copies")
+    """The document with the smallest id of each group of near copies.
+
+    Ids may be missing or repeated, so rows are told apart by a stored number of their own.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    numbered = rows.select(F.col("_row").alias("doc_id"), "text")
+    groups = simhash_groups(numbered, shingle=3, max_bits=2).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
+    dropped = stored(groups.join(first, "_row", "left_anti").select("_row"), "near-copies")
+    # The texts move only if the dropped rows are many.
+    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlscope.llm.labelled import descend, labelled_texts
@@ -147,6 +147,16 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(scan, "doc_id long, score double")
 
 
+def quality_score(text: Column, model: QualityModel) -> Column:
+    """The score of each whole text, as in :func:`score_quality`."""
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.scores(text_bytes(texts)), pa.float64())
+
+    return score.asNondeterministic()(text.cast("string"))  # so that no plan scores a text twice
+
+
 def train_quality(docs: DataFrame, labels: DataFrame, rows: int = 6000, most_bytes: int = 1 << 16) -> QualityModel:
     """A model fitted on at most ``rows`` labelled texts of up to ``most_bytes`` each.
 
