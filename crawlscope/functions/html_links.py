@@ -25,66 +25,46 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark import cloudpickle
 
+from crawlscope.functions.markup import MARKUP, TEXT_ELEMENTS, attributes, text_end
+
 # Ship this module's code with the UDFs so executors need no installed package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Schemes a link may have; any other scheme fails to resolve.
 KNOWN_SCHEMES = ("http", "https", "ftp", "file", "jar", "mailto")
 
-# Elements whose content is text, whatever it looks like.
-TEXT_ELEMENTS = ("script", "style", "title", "textarea", "xmp", "iframe", "noembed", "noframes")
-
-# A comment, a declaration or section, or a tag with its name and attributes.
-_MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*?)>", re.DOTALL
-)
-_ATTRIBUTE = re.compile(r"([^\s=/\"'][^\s=/]*)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'][^\s]*)))?")
-# In an attribute, a name without its semicolon is a reference only if no letter, digit or "=" follows.
-_REFERENCE = re.compile(r"&(?:#\d+;?|#[xX][0-9a-fA-F]+;?|[a-zA-Z][a-zA-Z0-9]*+(?:;|(?!=)))")
-_TEXT_END = {name: re.compile(rf"</{name}(?=[\s/>])", re.IGNORECASE) for name in TEXT_ELEMENTS}
-
-
-def _href(attributes: str) -> str | None:
-    """The first href among a tag's attributes, decoded; empty if it has no value."""
-    for name, double, single, bare in _ATTRIBUTE.findall(attributes):
-        if name.lower() == "href":
-            return _REFERENCE.sub(lambda m: unescape(m[0]), double or single or bare)
-    return None
-
 
 def anchors(html: str) -> tuple[str | None, list[str]]:
     """(first base href, hrefs of all a elements in document order).
 
     No markup is an error: what is neither a tag nor a comment is text, and reading goes on
-    behind it.
+    behind it. A tag that the end of the page cuts short is none.
     """
     base, hrefs, at = None, [], 0
-    while found := _MARKUP.search(html, at):
+    while found := MARKUP.search(html, at):
         at = found.end()
         name = (found[2] or "").lower()
-        if found[1] or not name:
+        if found[1] or not name or not found[4]:
             continue
         if name == "a":
-            if (href := _href(found[3])) is not None:
+            if (href := attributes(found[3]).get("href")) is not None:
                 hrefs.append(href)
         elif name == "base":
-            base = base or _href(found[3]) or None
-        elif name in _TEXT_END:
-            end = _TEXT_END[name].search(html, at)
-            at = end.start() if end else len(html)
+            base = base or attributes(found[3]).get("href") or None
+        elif name in TEXT_ELEMENTS:
+            at = text_end(name, html, at)
     return base, hrefs
 
 
 def text_stretches(html: str) -> list[str]:
     """The text between each two tags or comments, decoded; scripts and styles have none."""
     out, at = [], 0
-    while found := _MARKUP.search(html, at):
+    while found := MARKUP.search(html, at):
         out.append(html[at : found.start()])
         at = found.end()
         name = (found[2] or "").lower()
-        if name in _TEXT_END and not found[1]:
-            end = _TEXT_END[name].search(html, at)
-            stop = end.start() if end else len(html)
+        if name in TEXT_ELEMENTS and not found[1]:
+            stop = text_end(name, html, at)
             if name not in ("script", "style"):
                 out.append(html[at:stop])
             at = stop

@@ -30,17 +30,22 @@ def latest_fetches(fetches: DataFrame, whole: Column, kept: list[str]) -> DataFr
     """doc_id and the ``kept`` columns of one fetch per doc_id, chosen by ``whole``, then time, then payload.
 
     Few ids are fetched or delivered more than once. They are found by ids alone, and only
-    their rows are shuffled: the planner knows the size of the stored list and sends it to
-    the payloads as long as it is small.
+    their rows are shuffled. The fetches chosen among them are stored, so that a later scan
+    reads them like any other and needs no second look at their payloads.
     """
     spark = fetches.sparkSession
-    path = scratch_path(spark, "fetched-again")
-    write_new(fetches.groupBy("doc_id").count().filter("count > 1").select("doc_id"), path)
-    again = spark.read.parquet(path)
+
+    def saved(rows: DataFrame, name: str) -> DataFrame:
+        path = scratch_path(spark, name)
+        write_new(rows, path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    again = saved(fetches.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "fetched-again")
     order = F.struct("whole", *(c for c in ("fetched_at", "payload") if c in fetches.columns))
     repeated = fetches.join(again, "doc_id", "left_semi").withColumn("whole", whole)
-    latest = repeated.groupBy("doc_id").agg(F.max_by(F.struct(*kept), order).alias("latest"))
-    return fetches.join(again, "doc_id", "left_anti").select("doc_id", *kept).unionByName(latest.select("doc_id", "latest.*"))
+    latest = repeated.groupBy("doc_id").agg(F.max_by(F.struct(*kept), order).alias("latest")).select("doc_id", "latest.*")
+    once = fetches.join(again, "doc_id", "left_anti").select("doc_id", *kept)
+    return once.unionByName(saved(latest, "latest-fetches"))
 
 
 def decode_crawl(crawl: DataFrame) -> DataFrame:

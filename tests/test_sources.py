@@ -1,9 +1,11 @@
 """Payload decoding, wide-table exports, canonical URLs and node-record round trips."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
-from crawlscope.functions.html_links import anchors, resolve
+from crawlscope.functions.html_links import anchors, resolve, text_stretches
 from crawlscope.functions.urls import canonical_url
 from crawlscope.sources import graph_records as GR
 from crawlscope.operators.links import crawl_freshness
@@ -111,6 +113,21 @@ def test_links_behind_odd_markup():
     assert anchors("<base target=x><base href='/d/'><base href='/e/'>")[0] == "/d/"
 
 
+def test_stray_quotes_lose_no_link():
+    found = lambda html: anchors(html)[1]
+    assert found('<img alt="5" tall"><a href="/x">') == ["/x"]
+    assert found("<a title=Bob's href=/1><a href='/2'>") == ["/1", "/2"]
+    assert found('<a href=/1><a href="/2>text</a>') == ["/1", "/2"]
+
+
+@pytest.mark.parametrize("cut", ['<img a="x" ' + 'b="y" ' * 10_000, "<a href=" * 50_000, "<a b=\"'" * 50_000, "<!x" * 100_000])
+def test_page_cut_off_inside_a_tag_is_scanned_at_once(cut):
+    start = time.process_time()
+    assert anchors("<a href=/1>" + cut)[1][:1] == ["/1"]
+    assert text_stretches("text" + cut) == ["text"]
+    assert time.process_time() - start < 1
+
+
 def test_latest_fetch_counts(spark):
     rows = [(1, 1, "a"), (1, 3, "b"), (1, 3, "c"), (1, 2, "d"), (2, 1, "e"), (2, 1, "e")]
     crawl = spark.createDataFrame(rows, "doc_id long, fetched_at long, payload string")
