@@ -541,7 +541,7 @@ def rejected_rows(spark: SparkSession, tables: str) -> DataFrame:
     """All bad input the jobs skip, with stage and reason."""
     c = crawl_stages(spark, tables)
     log = rejected_lines(_log(spark, tables)).select(F.col("log_id").alias("key"), "error")
-    crawl = c.anchors.select(F.col("doc_id").alias("key"), "error")
+    crawl = c.payloads.select(F.col("doc_id").alias("key"), "error")
     attach = c.attached.select(F.col("doc_id").alias("key"), "error")
     return union_rejected(
         {
