@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlscope.llm.bpe import encoded_and_decoded, read_vocabulary
+from crawlscope.llm.fill_middle import fill_in_middle, original_text
 from crawlscope.llm.main_text import main_texts
 from crawlscope.llm.mixing import mix_sources
 from crawlscope.llm.nearest import top_products
@@ -135,3 +136,13 @@ def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return main_texts(read_table(spark, tables_dir, "pages")).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
     )
+
+
+def middle_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its fill-in-the-middle example and the text rebuilt from it, as digests."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    back = original_text(F.col("example"), F.col("form"))
+    return fill_in_middle(docs, seed=1, plain=10, suffix_first=20).select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("example", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"),
+    )
