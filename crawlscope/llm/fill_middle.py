@@ -138,7 +138,7 @@ def fill_in_middle(docs: DataFrame, seed: int = 1, plain: int = 10, suffix_first
     marked = [text.contains(mark) for mark in MARKS]
     form = (
         F.when((text == "") | marked[0] | marked[1] | marked[2] | (F.col("plain") % 100 >= 100 - plain), "plain")
-        .when(draw(3) % 100 < suffix_first, "spm")
+        .when(F.col("order") % 100 < suffix_first, "spm")
         .otherwise("psm")
     )
     part = lambda a, b: F.substr(text, (a + 1).cast("int"), (b - a).cast("int"))
