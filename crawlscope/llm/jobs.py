@@ -18,6 +18,7 @@ from crawlscope.llm.mixing import mix_sources
 from crawlscope.llm.nearest import top_products
 from crawlscope.llm.passages import remove_repeated_passages
 from crawlscope.llm.quality import score_quality, train_quality
+from crawlscope.llm.runs import collapse_runs
 from crawlscope.llm.simhash import simhash_groups
 from crawlscope.llm.stored import new_folder
 from crawlscope.llm.toxicity import toxicity
@@ -146,3 +147,22 @@ def middle_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
         F.sha2("example", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"),
     )
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Per document of ``docs`` (doc_id, text), its number of periodic runs, the longest, and digests of all runs and of the text without their repeats."""
+    found = collapse_runs(docs.select("doc_id", "text"), least=12)
+    by_length = F.transform("runs", lambda r: F.struct(r["length"], (-r["start"]).alias("start"), (-r["period"]).alias("period")))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", *(r[c].cast("string") for c in ("start", "length", "period"))))
+    top = found.withColumn("top", F.array_max(by_length)).withColumn("listed", F.array_join(F.transform(lines, lambda x: F.concat(x, F.lit("\n"))), ""))
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), GAPS, " "))
+    return top.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("top.start")).alias("start"),
+        F.col("top.length").alias("length"),
+        (-F.col("top.period")).alias("period"),
+        F.expr("1000 * top.length div -top.period").alias("exponent_milli"),
+        F.sha2("listed", 256).alias("runs_sha256"),
+        F.sha2(kept, 256).alias("collapsed_sha256"),
+    )

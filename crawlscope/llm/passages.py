@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crawlscope.llm.words import Words, find_words, in_blocks, text_bytes, windows
+from crawlscope.llm.words import Words, find_words, in_blocks, kept_text, text_bytes, windows
 from crawlscope.session import checkpointed
 
 PERIOD, COVER = 7, (1, 2, 4)
@@ -152,14 +152,6 @@ def _shared_windows(block: _Block, answers: pa.Table) -> tuple[np.ndarray, np.nd
     return block.candidates(at[(_flags(answers, 1) | (least != -most))[place]])
 
 
-def _kept_text(text: bytes, starts: np.ndarray, removed: np.ndarray) -> bytes:
-    """The text without its removed words and the white space behind each of them."""
-    edges = np.diff(removed.astype(np.int8), prepend=0)
-    leave, resume = starts[edges == 1], starts[edges == -1]
-    begins = [0, *resume.tolist()]
-    return b"".join(text[a:b] for a, b in zip(begins, [*leave.tolist(), len(text)][: len(begins)]))
-
-
 def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     """``docs`` with every passage removed that a document with a smaller doc_id also has.
 
@@ -239,7 +231,7 @@ def _shortened(block: _Block, answers: pa.Table) -> pa.Table:
     texts = block.docs["text"].to_pylist()
     for k in np.flatnonzero(counts):
         own = slice(block.words.first[k], block.words.first[k + 1])
-        texts[k] = _kept_text(block.texts[k], block.words.start[own] - offset[k], removed[own]).decode("utf-8", "replace")
+        texts[k] = kept_text(block.texts[k], block.words.start[own] - offset[k], removed[own]).decode("utf-8", "replace")
     docs = block.docs.set_column(block.docs.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
     return docs.append_column("n_words", pa.array(block.words.counts, pa.int64())).append_column(
         "n_removed", pa.array(counts, pa.int64())

@@ -122,3 +122,11 @@ def in_blocks(texts: list[bytes], most: int = 1 << 22) -> Iterator[slice]:
         size += len(text) + 1
     if begin < len(texts):
         yield slice(begin, len(texts))
+
+
+def kept_text(text: bytes, starts: np.ndarray, removed: np.ndarray) -> bytes:
+    """The text without its removed words and the white space behind each of them; ``starts`` are its words' places."""
+    edges = np.diff(removed.astype(np.int8), prepend=0)
+    leave, resume = starts[edges == 1], starts[edges == -1]
+    begins = [0, *resume.tolist()]
+    return b"".join(text[a:b] for a, b in zip(begins, [*leave.tolist(), len(text)][: len(begins)]))
