@@ -20,6 +20,7 @@ from crawlscope.llm.passages import remove_repeated_passages
 from crawlscope.llm.quality import score_quality, train_quality
 from crawlscope.llm.runs import collapse_runs
 from crawlscope.llm.simhash import simhash_groups
+from crawlscope.llm.small_world import nearest_neighbours
 from crawlscope.llm.stored import new_folder
 from crawlscope.llm.toxicity import toxicity
 from crawlscope.llm.vector_groups import vector_groups
@@ -166,3 +167,8 @@ def periodic_runs(docs: DataFrame) -> DataFrame:
         F.sha2("listed", 256).alias("runs_sha256"),
         F.sha2(kept, 256).alias("collapsed_sha256"),
     )
+
+
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest others of every hundredth embedding, by Euclidean distance."""
+    return nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
