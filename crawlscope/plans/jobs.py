@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlscope.operators import compliance as CO
 from crawlscope.operators import crawl_queue as CQ
 from crawlscope.operators import graph as G
 from crawlscope.operators import links as L
@@ -197,6 +198,12 @@ def crawl_freshness(spark: SparkSession, tables: str) -> DataFrame:
     return L.crawl_freshness(c.crawl, c.dictionary)
 
 
+def fetch_compliance(spark: SparkSession, tables: str) -> DataFrame:
+    """Each fetch with the robots text in force at that moment and whether it forbade the page."""
+    c = crawl_stages(spark, tables)
+    return CO.fetch_compliance(c.crawl, c.dictionary, read_table(spark, tables, "site_cells"))
+
+
 # ---------------------------------------------------------------------- graphs
 
 
