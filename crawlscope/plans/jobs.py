@@ -10,17 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlscope.operators import changes as CH
 from crawlscope.operators import compliance as CO
+from crawlscope.operators import corrections as QC
 from crawlscope.operators import crawl_queue as CQ
 from crawlscope.operators import graph as G
 from crawlscope.operators import links as L
+from crawlscope.operators import phrases as PH
 from crawlscope.operators import querylog as Q
 from crawlscope.operators import ranking as R
 from crawlscope.operators import robots as RB
 from crawlscope.operators import text as T
 from crawlscope.operators import traversal as TR
-from crawlscope.operators.answers import answers
+from crawlscope.operators.answers import answers, missing_words
 from crawlscope.operators.quality import rejected_rows as union_rejected
+from crawlscope.functions.tokens import is_wordish, text_tokens
 from crawlscope.functions.urls import authority_host
 from crawlscope.plans.crawl import CrawlStages, crawl_stages
 from crawlscope.session import scratch_path
@@ -61,6 +65,11 @@ def host_query_counts(spark: SparkSession, tables: str) -> DataFrame:
     return Q.host_query_counts(_accepted(spark, tables, "host", "query"))
 
 
+def query_corrections(spark: SparkSession, tables: str) -> DataFrame:
+    """For rare queries, the frequent one that was probably meant."""
+    return QC.query_corrections(query_totals(spark, tables).select("query", "n"))
+
+
 def log_paths(spark: SparkSession, tables: str) -> DataFrame:
     """Accepted log rows keyed by host and decoded path."""
     return Q.log_paths(_accepted(spark, tables, "host", "url"))
@@ -204,6 +213,26 @@ def fetch_compliance(spark: SparkSession, tables: str) -> DataFrame:
     return CO.fetch_compliance(c.crawl, c.dictionary, read_table(spark, tables, "site_cells"))
 
 
+def page_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Text added to or removed from a page between one fetch and the next."""
+    return CH.page_changes(read_table(spark, tables, "crawl_dump"))
+
+
+def phrase_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Logged queries with the crawled pages that hold them as an exact phrase."""
+    c = crawl_stages(spark, tables)
+    pages = decode_crawl_table(c.crawl).select("doc_id", T.page_tokens(F.col("html")).alias("words"))
+    queries = _accepted(spark, tables, "query").select("query").distinct()
+    phrases = queries.select("query", F.filter(text_tokens(F.col("query")), is_wordish).alias("words"))
+    return PH.phrase_pages(phrases, pages).join(c.pages, "doc_id").select("query", "url", "n")
+
+
+def content_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Words of the searches that lead to a crawled page but stand nowhere in its text."""
+    c = crawl_stages(spark, tables)
+    return missing_words(Q.canonical_landings(_accepted(spark, tables, "host", "url", "query")), c.pages, _page_index(c))
+
+
 # ---------------------------------------------------------------------- graphs
 
 

@@ -26,8 +26,13 @@ def one_fetch_per_page(crawl: DataFrame) -> DataFrame:
     return latest_fetches(crawl, inflates_udf(payload_bytes(F.col("payload"))), ["payload"])
 
 
-def latest_fetches(fetches: DataFrame, whole: Column, kept: list[str]) -> DataFrame:
-    """doc_id and the ``kept`` columns of one fetch per doc_id, chosen by ``whole``, then time, then payload.
+def distinct_fetches(crawl: DataFrame) -> DataFrame:
+    """(doc_id, fetched_at, payload) of every fetch; of several payloads, the greatest that can be decoded."""
+    return latest_fetches(crawl, inflates_udf(payload_bytes(F.col("payload"))), ["payload"], ("doc_id", "fetched_at"))
+
+
+def latest_fetches(fetches: DataFrame, whole: Column, kept: list[str], keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The ``keys`` and ``kept`` columns of one fetch per key, chosen by ``whole``, then time, then payload.
 
     Few ids are fetched or delivered more than once. They are found by ids alone, and only
     their rows are shuffled. The fetches chosen among them are stored, so that a later scan
@@ -40,11 +45,11 @@ def latest_fetches(fetches: DataFrame, whole: Column, kept: list[str]) -> DataFr
         write_new(rows, path)
         return spark.read.schema(rows.schema).parquet(path)
 
-    again = saved(fetches.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "fetched-again")
+    again = saved(fetches.groupBy(*keys).count().filter("count > 1").select(*keys), "fetched-again")
     order = F.struct("whole", *(c for c in ("fetched_at", "payload") if c in fetches.columns))
-    repeated = fetches.join(again, "doc_id", "left_semi").withColumn("whole", whole)
-    latest = repeated.groupBy("doc_id").agg(F.max_by(F.struct(*kept), order).alias("latest")).select("doc_id", "latest.*")
-    once = fetches.join(again, "doc_id", "left_anti").select("doc_id", *kept)
+    repeated = fetches.join(again, [*keys], "left_semi").withColumn("whole", whole)
+    latest = repeated.groupBy(*keys).agg(F.max_by(F.struct(*kept), order).alias("latest")).select(*keys, "latest.*")
+    once = fetches.join(again, [*keys], "left_anti").select(*keys, *kept)
     return once.unionByName(saved(latest, "latest-fetches"))
 
 
