@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlscope.functions.urls import canonical_url, decoded_path
@@ -130,6 +130,34 @@ def utc_hour(time: Column) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_micros(time) / F.lit(3_600_000_000)) * 3600)
 
 
+def hourly_summaries(log: DataFrame, precision: int = 12) -> DataFrame:
+    """(host, hour, summary): a mergeable sketch of the distinct queries of each host and UTC hour.
+
+    Stored once, these rows of at most 4 KB answer any range of hours and set of hosts. Estimates
+    from them are off by 1.6% on average, and small counts are exact.
+    """
+    return log.groupBy("host", utc_hour(F.col("logged_at")).alias("hour")).agg(F.hll_sketch_agg("query", precision).alias("summary"))
+
+
+def distinct_queries(summaries: DataFrame, hours: Column | None = None, hosts: list[str] | None = None) -> DataFrame:
+    """(queries): the estimated distinct queries of any range of ``hours`` (a condition) and set of ``hosts`` together."""
+    asked = summaries if hours is None else summaries.filter(hours)
+    asked = asked if hosts is None else asked.filter(F.col("host").isin(hosts))
+    return asked.agg(F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("summary")), F.lit(0)).cast("double").alias("queries"))
+
+
+def rolling_distinct_queries(summaries: DataFrame, hours: int = 24) -> DataFrame:
+    """(host, hour, queries): distinct queries in each hour with rows and the ``hours`` - 1 before it.
+
+    The host ``*`` stands for all hosts together.
+    """
+    together = summaries.groupBy("hour").agg(F.hll_union_agg("summary").alias("summary"))
+    rows = summaries.unionByName(together.select(F.lit("*").alias("host"), "hour", "summary"))
+    # A host has one small row per hour, however many searches it gets.
+    last = Window.partitionBy("host").orderBy(F.unix_seconds("hour")).rangeBetween(-3600 * (hours - 1), 0)
+    return rows.select("host", "hour", F.hll_sketch_estimate(F.hll_union_agg("summary").over(last)).cast("double").alias("queries"))
+
+
 def heavy_items(items: DataFrame, col: str, share: float = 0.001) -> DataFrame:
     """(col, n) for items that make up at least ``share`` of all rows.
 

@@ -13,7 +13,8 @@ from crawlscope.operators.ranking import IndexedGraph
 from crawlscope.session import scratch_path, write_new
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
+def written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written once to a new ``path`` and read back."""
     write_new(df, path)
     return df.sparkSession.read.parquet(path)
 
@@ -28,7 +29,7 @@ def levels_from(edges: DataFrame, start: DataFrame) -> DataFrame:
     """
     spark = edges.sparkSession
     levels = f"{scratch_path(spark, 'hops')}/levels"
-    front = _write(start.select("vid"), f"{levels}/hops=0")
+    front = written(start.select("vid"), f"{levels}/hops=0")
     k = 0
     while not front.isEmpty():
         k += 1
@@ -39,7 +40,7 @@ def levels_from(edges: DataFrame, start: DataFrame) -> DataFrame:
             .distinct()
             .join(reached, "vid", "left_anti")
         )
-        front = _write(nxt, f"{levels}/hops={k}")
+        front = written(nxt, f"{levels}/hops={k}")
     return spark.read.parquet(levels).select("vid", F.col("hops").cast("int").alias("hops"))
 
 
@@ -49,7 +50,7 @@ def link_hops(graph: IndexedGraph, start_url: str) -> DataFrame:
     return levels_from(graph.edges.select("src", "dst"), start)
 
 
-def _undirected(pairs: DataFrame) -> DataFrame:
+def undirected(pairs: DataFrame) -> DataFrame:
     """Distinct undirected edges (u, v) with u < v from (a, b) pairs; self-links dropped."""
     return (
         pairs.filter(F.col("a") != F.col("b"))
@@ -66,7 +67,7 @@ def large_star(edges: DataFrame) -> DataFrame:
     )
     least = both.groupBy("x").agg(F.min("y").alias("m")).select("x", F.least("x", "m").alias("m"))
     out = both.filter(F.col("y") > F.col("x")).join(least, "x")
-    return _undirected(out.select(F.col("m").alias("a"), F.col("y").alias("b")))
+    return undirected(out.select(F.col("m").alias("a"), F.col("y").alias("b")))
 
 
 def small_star(edges: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def small_star(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("v").agg(F.min("u").alias("m"))
     neighbours = edges.join(least, "v").select(F.col("m").alias("a"), F.col("u").alias("b"))
     centre = least.select(F.col("m").alias("a"), F.col("v").alias("b"))
-    return _undirected(neighbours.unionByName(centre))
+    return undirected(neighbours.unionByName(centre))
 
 
 def is_star_forest(edges: DataFrame) -> bool:
@@ -99,17 +100,17 @@ def link_components(graph: IndexedGraph) -> DataFrame:
     spark = graph.vertices.sparkSession
     store = scratch_path(spark, "components")
     pairs = graph.edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-    edges = _write(_undirected(pairs), f"{store}/edges=0")
+    edges = written(undirected(pairs), f"{store}/edges=0")
     k = 0
     while not is_star_forest(edges):
         k += 1
-        larger = _write(large_star(edges), f"{store}/large={k}")
-        edges = _write(small_star(larger), f"{store}/edges={k}")
+        larger = written(large_star(edges), f"{store}/large={k}")
+        edges = written(small_star(larger), f"{store}/edges={k}")
     centres = edges.select(F.col("v").alias("vid"), F.col("u").alias("component"))
     labels = graph.vertices.select("vid").join(centres, "vid", "left").select(
         "vid", F.coalesce("component", "vid").alias("component")
     )
-    return _write(labels, f"{store}/labels")
+    return written(labels, f"{store}/labels")
 
 
 def _reversed(edges: DataFrame) -> DataFrame:
@@ -126,14 +127,14 @@ def _greatest_sources(edges: DataFrame, turn: int) -> DataFrame:
     store = scratch_path(edges.sparkSession, "colours")
     own = F.xxhash64(F.lit(turn), "vid")
     vids = edges.select(F.col("src").alias("vid")).union(edges.select("dst")).distinct()
-    state = _write(vids.select("vid", own.alias("own"), own.alias("colour"), F.lit(True).alias("changed")), f"{store}/0")
+    state = written(vids.select("vid", own.alias("own"), own.alias("colour"), F.lit(True).alias("changed")), f"{store}/0")
     k = 0
     while not state.filter("changed").isEmpty():
         k += 1
         senders = state.filter("changed").select(F.col("vid").alias("src"), "colour")
         offers = edges.join(senders, "src").groupBy(F.col("dst").alias("vid")).agg(F.max("colour").alias("offer"))
         better = F.coalesce(F.col("offer") > F.col("colour"), F.lit(False))
-        state = _write(
+        state = written(
             state.join(offers, "vid", "left").select(
                 "vid", "own", F.greatest("colour", "offer").alias("colour"), better.alias("changed")
             ),
@@ -155,7 +156,7 @@ def largest_strong_group(graph: IndexedGraph) -> DataFrame:
     store = scratch_path(spark, "strong-groups")
     core = graph.vertices.agg(F.min("vid").alias("vid")).filter("vid is not null")
     size, least = 1, None
-    edges = _write(graph.edges.filter("src <> dst").select("src", "dst"), f"{store}/edges=0")
+    edges = written(graph.edges.filter("src <> dst").select("src", "dst"), f"{store}/edges=0")
     turn = 0
     while True:
         turn += 1
@@ -163,15 +164,15 @@ def largest_strong_group(graph: IndexedGraph) -> DataFrame:
         edges = edges.join(edges.select(F.col("dst").alias("src")).distinct(), "src", "left_semi").join(
             edges.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi"
         )
-        edges = _write(edges.select("src", "dst"), f"{store}/trimmed={turn}")
+        edges = written(edges.select("src", "dst"), f"{store}/trimmed={turn}")
         if edges.isEmpty():
             return core
         colours = _greatest_sources(edges, turn)
         ends = colours.select("vid", "colour")
         inside = edges.join(ends.toDF("src", "colour"), "src").join(ends.toDF("dst", "colour"), ["dst", "colour"])
-        inside = _write(inside.select("src", "dst", "colour"), f"{store}/inside={turn}")
+        inside = written(inside.select("src", "dst", "colour"), f"{store}/inside={turn}")
         back = levels_from(_reversed(inside), colours.filter("own = colour"))
-        members = _write(ends.join(back, "vid").select("vid", "colour"), f"{store}/members={turn}")
+        members = written(ends.join(back, "vid").select("vid", "colour"), f"{store}/members={turn}")
         groups = members.groupBy("colour").agg(F.count(F.lit(1)).alias("n"), F.min("vid").alias("least"))
         top = groups.orderBy(F.desc("n"), "least").first()
         if top.n > size or (top.n == size and least is not None and top.least < least):

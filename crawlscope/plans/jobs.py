@@ -20,6 +20,7 @@ from crawlscope.operators import phrases as PH
 from crawlscope.operators import querylog as Q
 from crawlscope.operators import ranking as R
 from crawlscope.operators import robots as RB
+from crawlscope.operators import structure as ST
 from crawlscope.operators import text as T
 from crawlscope.operators import traversal as TR
 from crawlscope.operators.answers import answers, missing_words
@@ -65,6 +66,13 @@ def host_query_counts(spark: SparkSession, tables: str) -> DataFrame:
     return Q.host_query_counts(_accepted(spark, tables, "host", "query"))
 
 
+def rolling_distinct_queries(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct queries of the last 24 hours per host and overall, from stored hourly summaries."""
+    path = scratch_path(spark, "hourly-summaries")
+    Q.hourly_summaries(_accepted(spark, tables, "host", "logged_at", "query")).write.parquet(path)
+    return Q.rolling_distinct_queries(spark.read.parquet(path))
+
+
 def query_corrections(spark: SparkSession, tables: str) -> DataFrame:
     """For rare queries, the frequent one that was probably meant."""
     return QC.query_corrections(query_totals(spark, tables).select("query", "n"))
@@ -466,6 +474,24 @@ def link_bow_tie(spark: SparkSession, tables: str) -> DataFrame:
     return R.with_urls(g, TR.bow_tie(g)).select("url", "part")
 
 
+def link_triangles(spark: SparkSession, tables: str) -> DataFrame:
+    """Neighbours of every URL and the triangles it forms with them."""
+    g = crawl_stages(spark, tables).indexed
+    return R.with_urls(g, ST.triangles(g)).select("url", "neighbours", "triangles")
+
+
+def link_cores(spark: SparkSession, tables: str) -> DataFrame:
+    """Core number of every URL in the link graph."""
+    g = crawl_stages(spark, tables).indexed
+    return R.with_urls(g, ST.cores(g)).select("url", "core")
+
+
+def harmonic_centrality(spark: SparkSession, tables: str) -> DataFrame:
+    """How close every URL is to those that reach it by links."""
+    g = crawl_stages(spark, tables).indexed
+    return R.with_urls(g, ST.harmonic_centrality(g)).select("url", "harmonic")
+
+
 # ---------------------------------------------------------------------- robots
 
 
