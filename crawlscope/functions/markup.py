@@ -24,10 +24,10 @@ _NAME = r"[^\s/>][^\s/>=]*+"
 _ATTRIBUTE = re.compile(rf"({_NAME})(?:{_VALUE})?+")
 _UNNAMED = re.sub(r"\((?=\[)", "(?:", _VALUE)
 
-# A comment, a declaration or section, or a tag: its slash, its name, its attributes, and its end.
+# A comment, a declaration, section or nameless end tag, or a tag: its slash, its name, its attributes, and its end.
 # At the end of the page each of them may lack its end.
 MARKUP = re.compile(
-    r"<!--(?:-?+>|.*?(?:--!?>|\Z))|<[!?][^>]*+(?:>|\Z)"
+    r"<!--(?:-?+>|.*?(?:--!?>|\Z))|<(?:[!?]|/(?![a-zA-Z]))[^>]*+(?:>|\Z)"
     rf"|<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|{_NAME}(?:{_UNNAMED})?+)*+)(>|\Z)",
     re.DOTALL,
 )
