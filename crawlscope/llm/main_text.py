@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crawlscope.functions.markup import MARKUP, TEXT_ELEMENTS, attributes, text_end
 from crawlscope.llm.mincut import minimum_cut
 
 #: Elements that start a text block of their own.
@@ -34,108 +35,137 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never shown as text of the page.
 UNSEEN = frozenset("audio button canvas datalist head iframe noscript object script select style svg template textarea title video".split())
-#: Elements whose content is not markup.
-RAW = ("script", "style", "textarea", "title", "iframe", "noscript", "xmp")
 #: Elements that end an open element of the same family when the next one starts.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}, "option": {"option"}}
 
 CONTENT_TAGS = frozenset({"article", "main"})
-BOILERPLATE_TAGS = frozenset({"aside", "dialog", "footer", "form", "menu", "nav"})
-#: Words in class, id or role that mark boilerplate wherever it stands.
+BOILERPLATE_TAGS = frozenset({"aside", "dialog", "footer", "menu", "nav"})
+#: Words in class, id or role that mark boilerplate wherever they stand, in whatever name.
+ADVERT_WORDS = frozenset(
+    "ad ads advert advertisement advertising adverts breadcrumb breadcrumbs cookie cookies disqus gdpr newsletter"
+    " pagination popup promo promotions sponsored".split()
+)
+#: Words that do so if nothing else in the name has a meaning of its own ("share-box", not "share-price").
 BOILERPLATE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies"
-    " disclaimer disqus gdpr login modal newsletter notice notices pagination popup promo promotion promotions recommended"
-    " related replies respond share sharing signup social sponsor sponsored subscribe".split()
+    "banner comment comments consent disclaimer login modal notice notices promotion recommended related replies respond"
+    " share sharing signup social sponsor subscribe".split()
 )
 #: Words that mark the frame of a page; an article inside it is still an article.
 FRAME_WORDS = frozenset("contentinfo copyright footer header masthead menu nav navbar navigation sidebar toolbar widget widgets".split())
 #: Words that mark the article.
 CONTENT_WORDS = frozenset("article articlebody entry main post story".split())
-
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*+>|</?[a-zA-Z][^<>]*+\Z", re.DOTALL
+#: Words without a meaning of their own.
+PLAIN_WORDS = frozenset(
+    "area articles aside bar block body bottom box button buttons col column container content fixed form group icon icons inner"
+    " item items layout left link links list message module outer page panel posts right row section site small stories sub text"
+    " thread top wrap wrapper".split()
 )
-_NAMES = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.IGNORECASE)
+
+_KNOWN = ADVERT_WORDS | BOILERPLATE_WORDS | FRAME_WORDS | CONTENT_WORDS | PLAIN_WORDS
+_NAMING = {"class", "id", "role", "itemprop"}
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_ENDS = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in RAW}
+_HIDDEN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
 
-#: Price of labelling a block against its surroundings, and of separating blocks.
-_LANDMARK, _NEXT, _SIBLING = 12.0, 1.0, 1.0
+#: What surroundings say for or against content: by themselves, and by a name that only touches on it.
+_SURE, _HINT = 12.0, 3.0
+#: Price of separating neighbouring blocks, and those of one parent.
+_NEXT, _SIBLING = 1.0, 1.0
 
 
 @dataclass
 class Block:
-    """One block of text, what its surroundings say (1 content, -1 boilerplate, 0 nothing), and its parent."""
+    """One block of text, how much its surroundings speak for content (below 0: boilerplate), and its parent."""
 
     text: str
-    landmark: int
+    leaning: float
     parent: int
     linked: int
     tag: str
 
 
-@dataclass
+@dataclass(slots=True)
 class _Element:
+    """An open element; ``block`` is the place of the nearest text block among the open elements, itself included."""
+
     tag: str
     number: int
-    landmark: int
-    firm: bool
-    """Whether boilerplate words name it, which no article inside changes."""
+    above: _Element | None
+    block: int
     hidden: bool
-
-
-def _opened(tag: str, attributes: str, number: int, parent: _Element) -> _Element:
-    """The element with what its tag and names say, or what its parent passes on."""
-    landmark, firm = parent.landmark, parent.firm
-    hidden = parent.hidden or tag in UNSEEN
-    words: set[str] = set()
-    if attributes.strip(" /"):
-        for found in _NAMES.findall(attributes):
-            value = "".join(found)
-            words.update(w.lower() for w in _WORD.findall(value))
-            words.add(value.lower())
-        hidden = hidden or bool(_HIDDEN.search(attributes))
-    if not firm and tag not in ("html", "body"):
-        if words & BOILERPLATE_WORDS:
-            landmark, firm = -1, True
-        elif tag in CONTENT_TAGS:
-            landmark = 1
-        elif tag in BOILERPLATE_TAGS:
-            landmark = -1
-        elif landmark < 1 and (tag == "header" or words & FRAME_WORDS):
-            landmark = -1
-        elif tag in BLOCKS and words & CONTENT_WORDS:
-            landmark = 1
-    return _Element(tag, number, landmark, firm, hidden)
+    said: set[str]
+    """Words in its names."""
+    sure: set[str]
+    """Words in those names that hold nothing unknown."""
+    size: int = 0
+    leaning: float = 0.0
+    firm: bool = False
+    """Whether nothing inside it can be content."""
+
+
+def _opened(tag: str, given: dict[str, str], number: int, above: _Element, place: int) -> _Element:
+    said, sure = set(), set()
+    for key in _NAMING & given.keys():
+        for name in given[key].split():
+            words = {w.lower() for w in _WORD.findall(name)}
+            said |= words | {name.lower()}
+            if words <= _KNOWN:
+                sure |= words
+    hidden = above.hidden or tag in UNSEEN or "hidden" in given or bool(_HIDDEN.search(given.get("style", "")))
+    return _Element(tag, number, above, place if tag in BLOCKS else above.block, hidden, said, sure)
+
+
+def _lean(elements: list[_Element]) -> None:
+    """Settle how much each element speaks for content, from its tag and names and from those around it.
+
+    A form, a header or a frame that holds most of the page's text is a wrapper and says nothing.
+    """
+    for e in reversed(elements[1:]):
+        e.above.size += e.size
+    for e in elements[1:]:
+        around, e.firm = e.above.leaning, e.above.firm
+        wraps = 2 * e.size > elements[0].size
+        if e.firm or e.tag in ("html", "body"):
+            e.leaning = around
+        elif e.said & ADVERT_WORDS or e.sure & BOILERPLATE_WORDS:
+            e.leaning, e.firm = -_SURE, True
+        elif e.tag in CONTENT_TAGS:
+            e.leaning = _SURE
+        elif e.tag in BOILERPLATE_TAGS or (e.tag == "form" and not wraps):
+            e.leaning = -_SURE
+        elif (e.tag == "header" or e.sure & FRAME_WORDS) and around <= 0 and not wraps:
+            e.leaning = -_SURE
+        elif e.tag in BLOCKS and e.sure & CONTENT_WORDS:
+            e.leaning = _SURE
+        else:  # a name that only touches on something is a hint
+            e.leaning = around + _HINT * (bool(e.said & CONTENT_WORDS) - bool(e.said & (BOILERPLATE_WORDS | FRAME_WORDS)))
 
 
 def text_blocks(html: str) -> list[Block]:
     """The visible text blocks of a page in order, with white space runs as single blanks.
 
     Broken markup never fails: unknown end tags are skipped, open elements end with their
-    parents, and a tag that the page's end cuts short is dropped.
+    parents, and a tag that the page's end cuts short is dropped. Time is linear in the page.
     """
-    blocks: list[Block] = []
-    stack = [_Element("", 0, 0, False, False)]
+    root = _Element("", 0, None, 0, False, set(), set())
+    elements, stack, is_open = [root], [root], Counter()
+    found: list[tuple[str, _Element, int, int]] = []
     parts: list[str] = []
-    linked = number = at = links = 0
+    linked = at = 0
 
     def finish() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            depth = next(k for k in range(len(stack) - 1, -1, -1) if stack[k].tag in BLOCKS or not k)
-            owner, parent = stack[depth], stack[max(0, depth - 1)]
-            blocks.append(Block(text, owner.landmark, parent.number, min(linked, len(text)), owner.tag))
+            owner = stack[stack[-1].block]
+            owner.size += len(text)
+            found.append((text, owner, stack[max(0, owner.block - 1)].number, min(linked, len(text))))
         parts.clear()
         linked = 0
 
     def close(depth: int) -> None:
-        nonlocal links
-        if any(e.tag in BLOCKS for e in stack[depth:]):
+        if stack[-1].block >= depth:
             finish()
-        links -= sum(e.tag == "a" for e in stack[depth:])
+        is_open.subtract(e.tag for e in stack[depth:])
         del stack[depth:]
 
     def say(text: str) -> None:
@@ -143,42 +173,41 @@ def text_blocks(html: str) -> list[Block]:
         if text and not stack[-1].hidden:
             text = unescape(text) if "&" in text else text
             parts.append(text)
-            linked += len(text) if links else 0
+            linked += len(text) if is_open["a"] else 0
+
+    def innermost(tag: str) -> int:
+        return next(k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag)
 
-    while match := _TOKEN.search(html, at):
+    while match := MARKUP.search(html, at):
         say(html[at : match.start()])
         at = match.end()
         tag = (match[2] or "").lower()
-        if not tag:
+        if not tag or not match[4]:
             continue
         if match[1]:
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag), 0)
-            if depth:
-                close(depth)
+            if is_open[tag]:
+                close(innermost(tag))
             continue
         if tag in BLOCKS:
-            ends = CLOSED_BY.get(tag, ())
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag == "p" or stack[depth].tag in ends:
-                    close(depth)
-                    break
-                if stack[depth].tag in BLOCKS:
-                    break
+            nearest = stack[-1].block
+            if stack[nearest].tag == "p" or stack[nearest].tag in CLOSED_BY.get(tag, ()):
+                close(nearest)
             finish()
-        if tag == "body" and any(e.tag == "head" for e in stack):
-            close(next(k for k, e in enumerate(stack) if e.tag == "head"))
-        if tag in RAW and not match[3].endswith("/"):
-            end = _ENDS[tag].search(html, at)
-            at = end.end() if end else len(html)
+        if tag == "body" and is_open["head"]:
+            close(innermost("head"))
+        if tag in TEXT_ELEMENTS:
+            at = text_end(tag, html, at)
         elif tag in VOID or match[3].endswith("/"):
             parts.append(" " if tag in ("br", "hr") else "")
         else:
-            number += 1
-            links += tag == "a"
-            stack.append(_opened(tag, match[3], number, stack[-1]))
+            element = _opened(tag, attributes(match[3]), len(elements), stack[-1], len(stack))
+            elements.append(element)
+            stack.append(element)
+            is_open[tag] += 1
     say(html[at:])
     finish()
-    return blocks
+    _lean(elements)
+    return [Block(text, owner.leaning, parent, links, owner.tag) for text, owner, parent, links in found]
 
 
 def _features(block: Block) -> tuple[str, ...]:
@@ -200,18 +229,23 @@ def fit_blocks(pages: list[str]) -> dict[str, float]:
     known = {1: Counter(("sentence True", "links 0")), -1: Counter(("sentence False", "links 4"))}
     for page in pages:
         for block in text_blocks(page):
-            if block.landmark:
-                known[block.landmark].update(_features(block))
+            if abs(block.leaning) > _HINT:
+                known[1 if block.leaning > 0 else -1].update(_features(block))
     total = {side: 2 + counts.total() / 4 for side, counts in known.items()}
     return {
         f: log((known[1][f] + 0.5) / total[1]) - log((known[-1][f] + 0.5) / total[-1]) for f in known[1] | known[-1]
     }
 
 
+def block_cost(block: Block, odds: dict[str, float]) -> float:
+    """What it costs to call a block boilerplate rather than content, by its surroundings and its own text."""
+    return block.leaning + max(-4.0, min(4.0, sum(odds.get(f, 0.0) for f in _features(block))))
+
+
 def main_text(html: str, odds: dict[str, float]) -> str:
     """The blocks on the content side of the cheapest cut, one per line."""
     blocks = text_blocks(html)
-    costs = [_LANDMARK * b.landmark + max(-4.0, min(4.0, sum(odds.get(f, 0.0) for f in _features(b)))) for b in blocks]
+    costs = [block_cost(b, odds) for b in blocks]
     edges = [(k, k + 1, _NEXT) for k in range(len(blocks) - 1)]
     last: dict[int, int] = {}
     for k, block in enumerate(blocks):

@@ -1,6 +1,8 @@
+import time
+
 import pytest
 
-from crawlscope.llm.main_text import fit_blocks, main_text, main_texts, text_blocks
+from crawlscope.llm.main_text import block_cost, fit_blocks, main_text, main_texts, text_blocks
 
 #: Invented pages in different layouts, each with the text of its article.
 ARTICLE = ["A title", "The first paragraph is a long sentence with a link in it & more.", "Short.", "The last one ends here, as it should."]
@@ -31,6 +33,41 @@ def test_only_the_article_is_left(layout, odds):
     assert [b for b in got if b != "A title" or layout != "plain"] == expected
 
 
+def test_quotes_and_titles_are_no_text(odds):
+    inside = lambda html: main_text(f"<nav>{MENU}</nav><article><p>One whole sentence is here. {html}</article>", odds)
+    assert inside('<img alt="5" tall">End.') == "One whole sentence is here. End."
+    assert inside("<a title=Bob's>End.</a>") == "One whole sentence is here. End."
+    assert inside('<a title="a hidden gem">End.</a>') == "One whole sentence is here. End."
+    assert inside('<b hidden>no</b><i style="color: red; display:none">no</i>End.') == "One whole sentence is here. End."
+    assert main_text('<article title="The hidden truth"><p>One whole sentence is here.</article>', odds) == "One whole sentence is here."
+
+
+@pytest.mark.parametrize("name", ['class="post-share-price"', 'id="related-work"'])
+def test_names_that_only_touch_on_boilerplate(odds, name):
+    page = f"<article><p>The first sentence is here.</p><p {name}>The second sentence is here.</p><div class=share-box>Share this.</div></article>"
+    assert main_text(page, odds) == "The first sentence is here.\nThe second sentence is here."
+
+
+def test_form_around_the_whole_page_is_no_form(odds):
+    page = f"<form id=page><ul>{MENU}</ul><div>{BODY}</div><form class=search>Find <input></form></form>"
+    assert main_text(page, odds).split("\n")[-3:] == ARTICLE[1:]
+
+
+def test_the_cut_corrects_a_misleading_name(odds):
+    sentence = "This sentence is long enough to be part of an article."
+    page = f"<ul>{MENU}</ul><div><p>{sentence}</p><p class=related-work>Earlier work</p><p>{sentence}</p></div>"
+    block = next(b for b in text_blocks(page) if b.text == "Earlier work")
+    assert block_cost(block, odds) < 0  # by itself it would go
+    assert main_text(page, odds).split("\n")[-3:] == [sentence, "Earlier work", sentence]
+
+
+@pytest.mark.parametrize("page", ["<div>" * 40_000 + "</x>" * 40_000, "<b>" * 40_000 + "<p>x" * 40_000, "<li><i>x" * 40_000, "<body><head>" * 20_000])
+def test_time_is_linear(page):
+    start = time.process_time()
+    text_blocks(page)
+    assert time.process_time() - start < 4
+
+
 def test_blocks_of_odd_markup():
     texts = lambda html: [b.text for b in text_blocks(html)]
     assert texts("a<br>b<p>c\n\t d</p>e &lt;p&gt; &eacute;") == ["a b", "c d", "e <p> é"]
