@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -152,6 +152,11 @@ def _shared_windows(block: _Block, answers: pa.Table) -> tuple[np.ndarray, np.nd
     return block.candidates(at[(_flags(answers, 1) | (least != -most))[place]])
 
 
+def bucket_bits(partitions: int, blocks: int) -> int:
+    """How many leading bits of a hash name its bucket: enough for all tasks, and for the hashes of at most eight whole blocks in each."""
+    return max(1, (max(4 * partitions, blocks // 8) - 1).bit_length())
+
+
 def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     """``docs`` with every passage removed that a document with a smaller doc_id also has.
 
@@ -171,9 +176,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     docs = docs.drop("n_words", "n_removed").withColumns(
         {"doc_id": F.col("doc_id").cast("long"), "text": F.col("text").cast("string")}
     )
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bits = max(1, (4 * partitions - 1).bit_length())
-    blocks = checkpointed(docs.mapInArrow(_pack, "block long, packed binary"))
+    count = Observation()  # comes with the blocks, so that they are not read once more for it
+    blocks = checkpointed(docs.mapInArrow(_pack, "block long, packed binary").observe(count, F.count(F.lit(1)).alias("n")))
+    bits = bucket_bits(int(spark.conf.get("spark.sql.shuffle.partitions")), count.get["n"])
 
     def send_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,7 +1,7 @@
 import random
 import re
 
-from crawlscope.llm.passages import remove_repeated_passages
+from crawlscope.llm.passages import bucket_bits, remove_repeated_passages
 
 
 def brute_force(rows, window=13):
@@ -57,3 +57,9 @@ def test_untouched_texts_keep_their_white_space(spark):
 
 def test_empty_table(spark):
     assert remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_buckets_stay_as_small_when_the_corpus_grows():
+    for blocks in (10_000, 100_000, 1_000_000):
+        assert blocks / 2 ** bucket_bits(200, blocks) <= 8
+    assert 2 ** bucket_bits(200, 10) >= 800
