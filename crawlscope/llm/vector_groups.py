@@ -73,17 +73,24 @@ class MultiIndex:
         return np.take_along_axis(by_a[:, i] * size + by_b[:, j], order, 1)
 
 
+def _place(near: np.ndarray, far: np.ndarray, distance: float) -> int:
+    """How many cells are nearer than ``distance``, if a cell's distance is the sum of one of ``near`` and one of ``far``."""
+    return int(np.searchsorted(np.sort(far), distance - near - 1e-12).sum())
+
+
 def fit_index(sample: np.ndarray, codewords: int, similarity: float, recall: float, seed: int = 5) -> MultiIndex:
     """Codebooks from sampled unit vectors, and the visits that find ``recall`` of the farthest neighbours."""
     rng = np.random.default_rng(seed)
     cut = (sample.shape[1] + 1) // 2
-    index = MultiIndex(_codebook(sample[:, :cut], codewords, rng), _codebook(sample[:, cut:], codewords, rng), codewords**2)
+    index = MultiIndex(_codebook(sample[:, :cut], codewords, rng), _codebook(sample[:, cut:], codewords, rng))
     asked = sample[:2000]
     away = rng.normal(size=asked.shape)
     away -= (away * asked).sum(axis=1, keepdims=True) * asked
     away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
-    homes = MultiIndex(index.left, index.right).nearest_cells(similarity * asked + np.sqrt(1 - similarity**2) * away)
-    places = (index.nearest_cells(asked) == homes).argmax(axis=1)
+    homes = index.nearest_cells(similarity * asked + np.sqrt(1 - similarity**2) * away)[:, 0]
+    left, right = _distances(asked[:, :cut], index.left), _distances(asked[:, cut:], index.right)
+    # Counting the cells before a home needs no list of all cells, whose number grows with the table.
+    places = [_place(a, b, a[h // codewords] + b[h % codewords]) for a, b, h in zip(left, right, homes)]
     index.visits = int(np.quantile(places, recall, method="higher")) + 1
     return index
 

@@ -5,7 +5,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from crawlscope.llm.nearest import top_products
-from crawlscope.llm.vector_groups import vector_groups
+from crawlscope.llm.vector_groups import MultiIndex, _distances, _place, vector_groups
 
 SCHEMA = "vec_id long, embedding array<float>, score long"
 #: Vectors that cannot be compared, made up for these tests.
@@ -88,3 +88,12 @@ def test_vectors_of_every_length_are_compared(spark):
 def test_vector_groups_without_usable_vectors(spark):
     assert vector_groups(spark.createDataFrame([], SCHEMA)).count() == 0
     assert {r.n_links for r in vector_groups(spark.createDataFrame(ODD[:-1], SCHEMA)).collect()} == {0}
+
+
+def test_counting_nearer_cells_equals_ranking_them_all():
+    rng = np.random.default_rng(4)
+    index = MultiIndex(rng.normal(size=(9, 3)), rng.normal(size=(9, 3)), 81)
+    points = rng.normal(size=(50, 6))
+    left, right = _distances(points[:, :3], index.left), _distances(points[:, 3:], index.right)
+    for cells, a, b in zip(index.nearest_cells(points), left, right):
+        assert [_place(a, b, a[c // 9] + b[c % 9]) for c in cells] == list(range(81))
