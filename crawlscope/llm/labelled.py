@@ -26,7 +26,8 @@ def labelled_texts(
     # The sample has at most ``rows`` narrow rows, so every task can hold it.
     found = texts.filter(F.octet_length("text") <= most_bytes).join(F.broadcast(drawn), "id")
     table = found.select("id", "label", "text").toArrow().sort_by([("id", "ascending"), ("label", "ascending")])
-    return table["text"].to_pylist(), np.asarray(table["label"], dtype=np.float64)
+    texts = [text.as_buffer() for text in table["text"]]  # bytes-like, without a copy of the sample
+    return texts, np.asarray(table["label"], dtype=np.float64)
 
 
 def descend(parameters: list[np.ndarray], gradients, steps: int, rate: float) -> None:

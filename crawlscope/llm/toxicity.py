@@ -89,24 +89,32 @@ def fit_toxicity(texts: list[bytes], labels: np.ndarray, size: int = 1 << 18, st
     if not len(labels) or labels.min() == labels.max():
         share = float(labels.mean()) if len(labels) else 0.0
         return ToxicityModel(np.zeros(size, np.float32), 0.0, otherwise=share)
-    found = _sentences(texts, size)
     toxic, all_texts = labels.sum(), len(labels)
     seen, seen_toxic = np.zeros(size), np.zeros(size)
-    for kind in found.features.T:  # one kind at a time, to keep the arrays small
-        pairs = np.unique(found.doc[found.sentence] * size + kind)
-        seen += np.bincount(pairs % size, minlength=size)
-        seen_toxic += np.bincount(pairs % size, labels[pairs // size], minlength=size)
-    share = seen / all_texts
+    blocks = list(in_blocks(texts))  # scanned one by one, twice, as the words of all would not fit
+    for part in blocks:
+        found, own = _sentences(texts[part], size), labels[part]
+        for kind in found.features.T:
+            pairs = np.unique(found.doc[found.sentence] * size + kind)
+            seen += np.bincount(pairs % size, minlength=size)
+            seen_toxic += np.bincount(pairs % size, own[pairs // size], minlength=size)
+    share = np.minimum(seen / all_texts, 1)  # features that fall together may be counted twice in a text
     error = np.sqrt(share * (1 - share) * (1 / toxic + 1 / (all_texts - toxic))) + 1e-12
     excess = seen_toxic / toxic - (seen - seen_toxic) / (all_texts - toxic)
     known = np.flatnonzero((seen_toxic >= 3) & (excess > 5 * error))
     column = np.full(size, -1, dtype=np.int32)
     column[known] = np.arange(len(known))
-    slots = column[found.features]
-    word, kind = np.nonzero(slots >= 0)
-    slot = slots[word, kind]
-    told, sentence = np.unique(found.sentence[word], return_inverse=True)  # the others have probability 0
-    doc = found.doc[told]
+    slots, sentences, docs, sentence_count = [], [], [], 0
+    for part in blocks:
+        found = _sentences(texts[part], size)
+        own = column[found.features]
+        word, kind = np.nonzero(own >= 0)
+        told, sentence = np.unique(found.sentence[word], return_inverse=True)  # the others have probability 0
+        slots.append(own[word, kind])
+        sentences.append(sentence + sentence_count)
+        docs.append(found.doc[told] + part.start)
+        sentence_count += len(told)
+    slot, sentence, doc = (np.concatenate(c) for c in (slots, sentences, docs))
     weights, bias = np.zeros(len(known)), np.array([-5.0])
 
     def gradients(_):

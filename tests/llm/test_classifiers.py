@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from crawlscope.llm.jobs import quality_scores, toxicity_scores
 from crawlscope.llm.quality import score_quality, train_quality
 from crawlscope.llm.toxicity import fit_toxicity, score_toxicity, toxicity
+from crawlscope.llm.words import in_blocks
 
 
 def area_under_curve(rows):
@@ -80,3 +81,13 @@ def test_without_labels_or_rows(spark):
     model = train_quality(docs, none)
     assert [r.score > 0.99 for r in score_quality(docs, model).collect()] == [True, True]
     assert score_quality(docs.limit(0), model).count() == 0 == toxicity(docs.limit(0), none).count()
+
+
+def test_toxicity_fitted_in_blocks_of_text(monkeypatch):
+    # Made-up texts with a made-up bad word.
+    texts = [f"Word {k} is fine. {'You zorgle!' if k % 3 == 0 else 'You there!'} Bye.".encode() for k in range(90)]
+    labels = np.array([float(k % 3 == 0) for k in range(90)])
+    whole = fit_toxicity(texts, labels)
+    monkeypatch.setattr("crawlscope.llm.toxicity.in_blocks", lambda texts: in_blocks(texts, 100))
+    parts = fit_toxicity(texts, labels)
+    assert np.allclose(whole.weights, parts.weights, atol=1e-5) and whole.weights.any()
