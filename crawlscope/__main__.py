@@ -28,6 +28,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from crawlscope.plans import batch
+from crawlscope.plans.jobs import write_rejected_rows
 
 
 def parser() -> argparse.ArgumentParser:
@@ -40,6 +41,7 @@ def parser() -> argparse.ArgumentParser:
         sp.add_argument("out")
         return sp
 
+    job("rejects", "tables", "all bad input that the jobs skip, with stage and reason")
     job("word-count", "source", "token frequencies as word TAB n")
     for name, help_text in (
         ("best-query", "most frequent query per host as host TAB query TAB n"),
@@ -72,7 +74,9 @@ def parser() -> argparse.ArgumentParser:
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
-    if args.job == "word-count":
+    if args.job == "rejects":
+        write_rejected_rows(spark, args.tables, args.out)
+    elif args.job == "word-count":
         batch.write_word_count(spark, args.source, args.out)
     elif args.job == "best-query":
         batch.write_best_query(spark, args.tables, args.out, args.rejected)

@@ -28,7 +28,7 @@ from crawlscope.operators.quality import rejected_rows as union_rejected
 from crawlscope.functions.tokens import is_wordish, text_tokens
 from crawlscope.functions.urls import authority_host
 from crawlscope.plans.crawl import CrawlStages, crawl_stages
-from crawlscope.session import scratch_path
+from crawlscope.session import scratch_path, write_new
 from crawlscope.sources import graph_records as GR
 from crawlscope.sources.crawl import decode_crawl as decode_crawl_table
 from crawlscope.sources.search_log import accepted_searches, rejected_lines
@@ -600,12 +600,19 @@ def approx_heavy_words(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def rejected_rows(spark: SparkSession, tables: str) -> DataFrame:
-    """All bad input the jobs skip, with stage and reason."""
+    """All bad input the jobs skip, with stage and reason, written as a table of its own."""
+    path = scratch_path(spark, "rejected")
+    write_rejected_rows(spark, tables, path)
+    return spark.read.parquet(path)
+
+
+def write_rejected_rows(spark: SparkSession, tables: str, out: str) -> None:
+    """Write (stage, key, error) of all bad input to the new folder ``out``."""
     c = crawl_stages(spark, tables)
     log = rejected_lines(_log(spark, tables)).select(F.col("log_id").alias("key"), "error")
     crawl = c.payloads.select(F.col("doc_id").alias("key"), "error")
     attach = c.attached.select(F.col("doc_id").alias("key"), "error")
-    return union_rejected(
+    rejects = union_rejected(
         {
             "search_log": log,
             "crawl": crawl,
@@ -614,3 +621,4 @@ def rejected_rows(spark: SparkSession, tables: str) -> DataFrame:
             "sites": RB.rejected_sites(_sites(spark, tables)),
         }
     )
+    write_new(rejects, out)

@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from urllib.parse import quote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _LOCAL_DIRS: dict[int, str] = {}
+_NOTE = "name string, value string"
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "crawlscope") -> SparkSession:
@@ -77,10 +79,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/crawlscope-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def read_if_there(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+def read_if_there(spark: SparkSession, path: str, schema=None, **options: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None if there is nothing; any other trouble is an error."""
     try:
-        reader = spark.read if schema is None else spark.read.schema(schema)
+        reader = spark.read.options(**options)
+        reader = reader if schema is None else reader.schema(schema)
         return reader.parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
@@ -102,25 +105,34 @@ class StepStore:
     """Named results of a long job under one folder, so that a stopped job can go on.
 
     Every attempt to write a result gets a new folder, and only a finished one is noted in
-    the small table ``finished``. What a stopped attempt leaves behind is never read, so
+    the small table ``finished``, a file per name. What a stopped attempt leaves behind is never read, so
     nothing has to be repaired or deleted before the next run.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder.rstrip("/")
 
+    def _noted(self, name: str) -> str:
+        return f"{self.folder}/finished/{quote(name, safe='')}"
+
     def notes(self) -> dict[str, str]:
         """All noted names with their values; a few dozen bytes for each finished step."""
-        table = read_if_there(self.spark, f"{self.folder}/finished", "name string, value string")
+        table = read_if_there(self.spark, f"{self.folder}/finished", _NOTE, recursiveFileLookup="true")
         return {} if table is None else {r.name: r.value for r in table.collect()}
 
+    def noted(self, name: str) -> str | None:
+        """The value of one name, or None; takes as long however many others there are."""
+        table = read_if_there(self.spark, self._noted(name), _NOTE)
+        row = None if table is None else table.first()
+        return row and row.value
+
     def note(self, name: str, value: str) -> None:
         row = self.spark.range(1).select(F.lit(name).alias("name"), F.lit(value).alias("value"))
-        row.coalesce(1).write.mode("append").parquet(f"{self.folder}/finished")
+        row.coalesce(1).write.mode("append").parquet(self._noted(name))
 
     def require(self, name: str, value: str) -> None:
         """Note a setting, or refuse to go on with results that were made with another one."""
-        known = self.notes().get(name)
+        known = self.noted(name)
         if known is None:
             self.note(name, value)
         elif known != value:
@@ -128,7 +140,7 @@ class StepStore:
 
     def read(self, name: str) -> DataFrame | None:
         """A finished result, or None."""
-        part = self.notes().get(name)
+        part = self.noted(name)
         return None if part is None else self.spark.read.parquet(f"{self.folder}/{part}")
 
     def save(self, name: str, df: DataFrame) -> DataFrame:
