@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlscope.operators.ranking import IndexedGraph
-from crawlscope.session import scratch_path, write_new
+from crawlscope.session import checkpointed, scratch_path, write_new
 
 
 def written(df: DataFrame, path: str) -> DataFrame:
@@ -87,30 +87,34 @@ def is_star_forest(edges: DataFrame) -> bool:
     return counts.filter((F.col("l") > 1) | ((F.col("l") == 1) & (F.col("c") > 1))).isEmpty()
 
 
-def link_components(graph: IndexedGraph) -> DataFrame:
-    """(vid, component): the smallest vid in each weakly connected component.
+def linked_groups(pairs: DataFrame) -> DataFrame:
+    """(vid, component): every vertex of ``pairs`` (a, b) that can reach a smaller one, with the smallest it reaches.
 
-    Vertex numbers follow URL byte order, so the smallest vid is the smallest URL.
     Alternates large-star and small-star rounds (Kiveris et al., "Connected Components
-    in MapReduce and Beyond", 2014) over the undirected edge set until every component
+    in MapReduce and Beyond", 2014) over the undirected pairs until every component
     is a star around its least vertex; that takes O(log^2 n) rounds rather than one per
-    link on the longest shortest path. Every round keeps at most as many edges as the
-    graph has and is written out, so the lineage never grows.
+    link on the longest shortest path. Every round keeps at most as many pairs as there
+    were and is written out, so the lineage never grows.
     """
-    spark = graph.vertices.sparkSession
-    store = scratch_path(spark, "components")
-    pairs = graph.edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
+    store = scratch_path(pairs.sparkSession, "components")
     edges = written(undirected(pairs), f"{store}/edges=0")
     k = 0
     while not is_star_forest(edges):
         k += 1
         larger = written(large_star(edges), f"{store}/large={k}")
         edges = written(small_star(larger), f"{store}/edges={k}")
-    centres = edges.select(F.col("v").alias("vid"), F.col("u").alias("component"))
-    labels = graph.vertices.select("vid").join(centres, "vid", "left").select(
+    return edges.select(F.col("v").alias("vid"), F.col("u").alias("component"))
+
+
+def link_components(graph: IndexedGraph) -> DataFrame:
+    """(vid, component): the smallest vid in each weakly connected component.
+
+    Vertex numbers follow URL byte order, so the smallest vid is the smallest URL.
+    """
+    centres = linked_groups(graph.edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    return checkpointed(graph.vertices.select("vid").join(centres, "vid", "left").select(
         "vid", F.coalesce("component", "vid").alias("component")
-    )
-    return written(labels, f"{store}/labels")
+    ))
 
 
 def _reversed(edges: DataFrame) -> DataFrame:

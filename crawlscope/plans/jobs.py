@@ -14,6 +14,7 @@ from crawlscope.operators import changes as CH
 from crawlscope.operators import compliance as CO
 from crawlscope.operators import corrections as QC
 from crawlscope.operators import crawl_queue as CQ
+from crawlscope.operators import farms as FA
 from crawlscope.operators import graph as G
 from crawlscope.operators import links as L
 from crawlscope.operators import phrases as PH
@@ -468,6 +469,13 @@ def link_components(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def link_farms(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of crawled pages that link to nearly the same URLs, named by their smallest URL."""
+    g = crawl_stages(spark, tables).indexed
+    names = g.vertices.select(F.col("vid").alias("farm"), F.col("url").alias("farm_url"))
+    return R.with_urls(g, FA.link_farms(g)).join(names, "farm").select("url", F.col("farm_url").alias("farm"), "targets")
+
+
 def link_bow_tie(spark: SparkSession, tables: str) -> DataFrame:
     """Which URLs form the strongly connected core of the web, lead into it, follow from it, or neither."""
     g = crawl_stages(spark, tables).indexed
