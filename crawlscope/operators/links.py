@@ -80,8 +80,9 @@ def frontier(links: DataFrame, dictionary: DataFrame) -> DataFrame:
 def invert_links(links: DataFrame) -> DataFrame:
     """(url, in_links, in_degree): sources of every link into a URL, sorted, repeats kept.
 
-    This is the array export of the backlink index; counting jobs use
-    :func:`link_weights` instead, since a popular URL's list is one unbounded row.
+    This is the array export of the backlink index, where a popular URL's list is one unbounded
+    row. :func:`backlink_chunks` gives the same lists in rows of bounded size, and counting
+    jobs use :func:`link_weights`.
     """
     return links.groupBy("dst").agg(
         F.sort_array(F.collect_list("src")).alias("in_links"),
@@ -89,6 +90,18 @@ def invert_links(links: DataFrame) -> DataFrame:
     ).withColumnRenamed("dst", "url")
 
 
+def backlink_chunks(links: DataFrame, size: int = 10_000) -> DataFrame:
+    """(url, chunk, in_links): the backlink index in rows of about ``size`` links at most.
+
+    Every link is in one chunk of its target, numbered from 0 and sorted within. Links are dealt to chunks
+    by a hash of their place, so a URL with a third of all links is spread over many tasks.
+    """
+    many = links.groupBy("dst").agg(F.ceil(F.count(F.lit(1)) / size).alias("chunks")).filter("chunks > 1")
+    chunk = F.pmod(F.xxhash64("src", "pos"), F.coalesce("chunks", F.lit(1)))
+    dealt = links.join(many, "dst", "left").select(F.col("dst").alias("url"), chunk.alias("chunk"), "src")
+    return dealt.groupBy("url", "chunk").agg(F.sort_array(F.collect_list("src")).alias("in_links"))
+
+
 def in_degrees(weights: DataFrame) -> DataFrame:
     """(url, in_degree, distinct_sources) from weighted edges."""
     return weights.groupBy("dst").agg(

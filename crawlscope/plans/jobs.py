@@ -200,6 +200,11 @@ def invert_links(spark: SparkSession, tables: str) -> DataFrame:
     return L.invert_links(crawl_stages(spark, tables).links)
 
 
+def backlink_chunks(spark: SparkSession, tables: str) -> DataFrame:
+    """Backlink index whose rows stay small, however popular a URL is."""
+    return L.backlink_chunks(crawl_stages(spark, tables).links)
+
+
 def link_weights(spark: SparkSession, tables: str) -> DataFrame:
     """Repeated links collapsed into weighted edges."""
     return crawl_stages(spark, tables).weights

@@ -68,13 +68,3 @@ FROM search_log
 GROUP BY log_id
 HAVING any_value(received_at) > any_value(logged_at) + INTERVAL 1 HOUR
 """
-
-ORACLE_SQL = {
-    "word_count": WORD_COUNT_SQL,
-    "word_count_per_file": WORD_COUNT_PER_FILE_SQL,
-    "top_words": TOP_WORDS_SQL,
-    "late_log_rows": LATE_LOG_ROWS_SQL,
-    "tokenize_corpus": TOKENIZE_CORPUS_SQL,
-    "approx_heavy_words": HEAVY_WORDS_SQL,
-    "sites_view": SITES_VIEW_SQL,
-}

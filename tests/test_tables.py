@@ -1,4 +1,4 @@
-"""Jobs over the sf0.01 tables: DuckDB oracles and brute-force laws."""
+"""Jobs over the sf0.01 tables: equal to DuckDB SQL, brute-force laws."""
 
 import collections
 import os
@@ -11,8 +11,8 @@ from crawlscope.operators import ranking as R
 from crawlscope.operators import robots as RB
 from crawlscope.operators import traversal as TR
 from crawlscope.plans import jobs
+from crawlscope.plans import reports_sql as SQL
 from crawlscope.plans.crawl import crawl_stages
-from crawlscope.plans.oracle import ORACLE_SQL
 
 TABLES = ["search_log", "url_dictionary", "crawl_dump", "page_cells", "site_cells", "corpus_lines"]
 
@@ -38,12 +38,19 @@ def normalize(rows):
     return sorted(out, key=repr)
 
 
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_oracle_sql(spark, sf, duck, name):
-    got = normalize(tuple(r) for r in getattr(jobs, name)(spark, sf).collect())
-    cols = getattr(jobs, name)(spark, sf).columns
-    want = normalize(duck.execute(f"SELECT {', '.join(cols)} FROM ({ORACLE_SQL[name]})").fetchall())
-    assert got == want
+@pytest.mark.parametrize("job, sql", [
+    (jobs.word_count, SQL.WORD_COUNT_SQL),
+    (jobs.word_count_per_file, SQL.WORD_COUNT_PER_FILE_SQL),
+    (jobs.top_words, SQL.TOP_WORDS_SQL),
+    (jobs.late_log_rows, SQL.LATE_LOG_ROWS_SQL),
+    (jobs.tokenize_corpus, SQL.TOKENIZE_CORPUS_SQL),
+    (jobs.approx_heavy_words, SQL.HEAVY_WORDS_SQL),
+    (jobs.sites_view, SQL.SITES_VIEW_SQL),
+])
+def test_equals_sql(spark, sf, duck, job, sql):
+    found = job(spark, sf)
+    want = normalize(duck.execute(f"SELECT {', '.join(found.columns)} FROM ({sql})").fetchall())
+    assert normalize(tuple(r) for r in found.collect()) == want
 
 
 def test_search_log_laws(spark, sf):
