@@ -1,14 +1,18 @@
 """Triangles, cores and harmonic centrality of made-up graphs against brute force, with a hub that all vertices meet."""
 
+import os
 import random
 from datetime import datetime, timedelta
+from glob import glob
 from itertools import combinations
+from urllib.parse import urlparse
 
 import pytest
 
 from crawlscope.operators import structure as ST
 from crawlscope.operators.querylog import distinct_queries, hourly_summaries, rolling_distinct_queries
 from crawlscope.operators.ranking import with_urls
+from crawlscope.session import checkpoint_root
 from tests.test_traversal import bfs, make_graph
 
 
@@ -58,6 +62,16 @@ def test_harmonic_centrality(web):
     assert {u: v for u, (v,) in found.items()} == pytest.approx(exact, rel=0.02)
 
 
+def test_harmonic_centrality_keeps_few_sketches(spark):
+    urls = [f"u{k:02}" for k in range(12)]
+    graph = make_graph(spark, urls, [*zip(urls, urls[1:]), ("u00", "u11")])
+    root = urlparse(checkpoint_root(spark)).path
+    before = set(glob(f"{root}/crawlscope-harmonic-*"))
+    ST.harmonic_centrality(graph)
+    (store,) = set(glob(f"{root}/crawlscope-harmonic-*")) - before
+    assert {os.path.basename(path) for path in glob(f"{store}/*")} == {"links", "ends", "inner", "round=0", "round=1"}
+
+
 def test_distinct_queries_of_any_range(spark):
     rng = random.Random(9)
     start = datetime(2026, 5, 1)
