@@ -1,6 +1,8 @@
 """Answers to queries, the crawl queue and landing pages on rows small enough to work out by hand."""
 
-from crawlscope.operators.answers import answers
+import random
+
+from crawlscope.operators.answers import _tiers, answers
 from crawlscope.operators.crawl_queue import crawl_queue, places
 from crawlscope.operators.querylog import landing_pages
 from crawlscope.plans import batch, jobs
@@ -75,3 +77,18 @@ def test_reports_from_text_dumps(spark, tmp_path):
     assert last == {r.pos: (r.url, round(r.authority, 9)) for r in jobs.hits_report_top30(spark, tables).collect()}
     assert spark.read.parquet(f"{out}/tables/rejected").count() == 4
     assert spark.read.parquet(f"{out}/totals").count() == 2
+
+
+def test_answers_from_several_tiers_of_pages(spark):
+    rng = random.Random(4)
+    pages = {f"u{k:04}": set(rng.sample("abcdefghijkl", 5)) for k in range(3000)}  # made-up pages and ranks
+    pages["u0007"] = set("abcdefghijklz")
+    ranks = {url: rng.randint(1, 900) / 100 for url in pages}
+    index = spark.createDataFrame([(w, u) for u, ws in pages.items() for w in ws], "word string, url string")
+    ranked = spark.createDataFrame(list(ranks.items()), "url string, rank double")
+    queries = ["a", "a b", "c d e", "a b c d e", "a b c d e f g h", "z", "z a b c", "z y"]
+    found = answers(spark.createDataFrame([(q,) for q in queries], "query string"), index, ranked, 30).collect()
+    best = lambda q: sorted((u for u in pages if pages[u] >= set(q.split())), key=lambda u: (ranks[u], u), reverse=True)[:30]
+    assert {(r.query, r.pos, r.url) for r in found} == {(q, k, u) for q in queries for k, u in enumerate(best(q), 1)}
+    tiers = _tiers(spark.range(3000).withColumnRenamed("id", "place"))
+    assert tiers[0][0] == 0 and len(tiers) == 2 and 1900 < tiers[0][1] < 2100
