@@ -1,9 +1,14 @@
 """Phrases, missing words and changes of page texts, compared with plain searches over made-up pages."""
 
 import random
+import zlib
 from collections import Counter
 from datetime import datetime, timedelta
 
+import pyarrow as pa
+
+from crawlscope.functions.html_links import text_stretches_udf
+from crawlscope.functions.inflate import inflate_udf
 from crawlscope.operators.answers import missing_words
 from crawlscope.operators.changes import page_changes
 from crawlscope.operators.phrases import phrase_pages
@@ -61,3 +66,11 @@ def test_changes_between_fetches(spark):
             before = now
     crawl = spark.createDataFrame(rows, "doc_id long, fetched_at timestamp_ntz, payload string")
     assert sorted(map(tuple, page_changes(crawl).collect())) == sorted(expected)
+
+
+def test_texts_of_a_batch_are_made_a_few_at_a_time():
+    payloads = pa.array([zlib.compress(b"<p>one<p>two")] * 149 + [None])
+    pages = list(inflate_udf.func(iter([payloads])))
+    stretches = list(text_stretches_udf.func(iter(pages)))
+    assert [len(part) for part in pages] == [len(part) for part in stretches] == [64, 64, 22]
+    assert stretches[0][0].as_py() == ["one", "two"] and stretches[2][21].as_py() is None
