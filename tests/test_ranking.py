@@ -1,11 +1,16 @@
 """Link graph, PageRank and HITS on a three-page crawl with known scores."""
 
+import os
+from glob import glob
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
 from crawlscope.operators import ranking as R
 from crawlscope.plans import jobs
 from crawlscope.plans.crawl import crawl_stages
+from crawlscope.session import checkpoint_root
 from tests.conftest import crawl_tables
 
 A, B, C, D = "http://a.com", "http://a.com/b", "http://a.com/dir/c", "http://a.com/d"
@@ -213,3 +218,11 @@ def test_host_rank_matches_brute_force(spark, tmp_path):
         assert got[host][1] == leaves[host]
     assert got["e.com"][1] and got["D.net"][1] and not got["a.com"][1]
     assert sum(r for r, _ in got.values()) == pytest.approx(len(got), abs=1e-9)
+
+
+def test_converged_ranks_keep_two_rounds(spark, tables):
+    root = urlparse(checkpoint_root(spark)).path
+    before = set(glob(f"{root}/crawlscope-pagerank-converged-*"))
+    assert jobs.pagerank_converged(spark, tables).first().rounds > 2
+    (store,) = set(glob(f"{root}/crawlscope-pagerank-converged-*")) - before
+    assert {os.path.basename(path) for path in glob(f"{store}/*")} == {"round=0", "round=1"}
