@@ -8,10 +8,11 @@ from itertools import combinations
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from crawlscope.operators import structure as ST
 from crawlscope.operators.querylog import distinct_queries, hourly_summaries, rolling_distinct_queries
-from crawlscope.operators.ranking import with_urls
+from crawlscope.operators.ranking import laid_out, with_urls
 from crawlscope.session import checkpoint_root
 from tests.test_traversal import bfs, make_graph
 
@@ -86,3 +87,10 @@ def test_distinct_queries_of_any_range(spark):
         assert got[host, at] == pytest.approx(exact, rel=0.1)
     some = distinct_queries(summaries, summaries["hour"] < start + timedelta(hours=9), ["a", ""]).first().queries
     assert some == pytest.approx(len({q for h, t, q in log if h != "b" and t < start + timedelta(hours=9)}), rel=0.1)
+
+
+def test_links_stay_with_their_end(spark):
+    links = laid_out(spark.range(400).selectExpr("id % 40 AS src", "id AS dst"), "src")
+    parts = links.select("src", F.spark_partition_id().alias("part")).distinct()
+    assert links.is_cached and links.count() == 400 and parts.count() == 40
+    links.unpersist()
